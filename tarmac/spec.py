@@ -54,8 +54,17 @@ class RecordSpec:
 
     @property
     def table_fields(self) -> list[FieldRule]:
-        """Columns of the keyed table, in position order (wire fields first)."""
-        return [r for r in self.rules if r.column_name is not None]
+        """Columns of the keyed table: typed wire columns in position order, with columns
+        that no wire field carries placed where the dropped wire fields stood (at the end
+        when nothing is dropped)."""
+        wire = [r for r in self.rules if r.column_name is not None and r.wire_name is not None]
+        extra = [r for r in self.rules if r.column_name is not None and r.wire_name is None]
+        dropped = [r.position for r in self.rules if r.wire_name is not None and r.column_name is None]
+        if not dropped:
+            return wire + extra
+        before = [r for r in wire if r.position < min(dropped)]
+        after = [r for r in wire if r.position > min(dropped)]
+        return before + extra + after
 
     @property
     def table_columns(self) -> list[str]:
