@@ -180,3 +180,23 @@ def same_float(a, b):
     if math.isnan(a) and math.isnan(b):
         return True
     return a == b
+
+
+def history(tables_dir: str):
+    """(batch_id, {country: count}) after each batch of the batch log, applied in order."""
+    table = lookup(tables_dir)
+    log = pq.read_table(f"{tables_dir}/batch_offsets.parquet").to_pylist()
+    recs = [typed(m) for m in messages(tables_dir)]
+    by_batch = {}
+    for r in recs:
+        by_batch.setdefault(r["batch_id"], []).append(r)
+    out = []
+    for b in sorted({r["batch_id"] for r in log}):
+        for r in by_batch.get(b, []):
+            if rules_ok(r) and widths_ok(r):
+                table[r["airport_id"]] = table_row(r)
+        counts = {}
+        for row in table.values():
+            counts[row["country"]] = counts.get(row["country"], 0) + 1
+        out.append((b, counts))
+    return out
