@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import records as R
 from tarmac.sources.tables import read_spec, read_table
-from tarmac.sources.topic import MESSAGE_ID, attach_batches
+from tarmac.sources.topic import attach_batches, message_copies
 from tarmac.spec import RecordSpec
 
 
@@ -42,10 +42,7 @@ class TopicFeed:
     @property
     def unique_messages(self) -> DataFrame:
         """Distinct messages with the number of landed copies, without batch ids."""
-        return (self.landed.groupBy(*MESSAGE_ID)
-                .agg(F.any_value("key").alias("key"), F.any_value("value").alias("value"),
-                     F.any_value("timestamp").alias("timestamp"),
-                     F.count(F.lit(1)).alias("copies")))
+        return message_copies(self.landed)
 
     @property
     def messages(self) -> DataFrame:

@@ -26,7 +26,7 @@ GROUP = "country"
 def _events(spark: SparkSession, tables_dir: str):
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    recs = writable_records(feed).withColumn(key, F.col(key).cast("bigint"))
+    recs = writable_records(feed.checked).withColumn(key, F.col(key).cast("bigint"))
     per_batch = latest_per_key(recs, ["batch_id", key], ["partition", "offset"], [GROUP])
     start = read_table(spark, tables_dir, "airport_lookup").select(
         key, F.col(GROUP).alias("_start"), F.lit(True).alias("_known"))

@@ -16,16 +16,18 @@ from tarmac.operators.upsert import latest_per_key, to_table_rows, upsert
 from tarmac.plans.feed import TopicFeed
 from tarmac.sources.tables import read_table
 from tarmac.sources.topic import MESSAGE_ORDER
+from tarmac.spec import RecordSpec
 
 REJECT_ROW = "reject_row"
 REJECT_BATCH = "reject_batch"
 
 
-def writable_records(feed: TopicFeed, policy: str = REJECT_ROW) -> DataFrame:
-    """Records an upsert writes. ``reject_row``: each record that passes the rules and fits
-    its widths. ``reject_batch``: records passing the rules, but only from batches where
-    none of them is too wide (one over-wide record discards its batch)."""
-    checked = feed.checked.where("rules_ok")
+def writable_records(checked: DataFrame, policy: str = REJECT_ROW) -> DataFrame:
+    """Records an upsert writes, from checked records. ``reject_row``: each record that
+    passes the rules and fits its widths. ``reject_batch``: records passing the rules, but
+    only from batches where none of them is too wide (one over-wide record discards its
+    batch)."""
+    checked = checked.where("rules_ok")
     if policy == REJECT_ROW:
         return checked.where("widths_ok")
     if policy != REJECT_BATCH:
@@ -35,12 +37,11 @@ def writable_records(feed: TopicFeed, policy: str = REJECT_ROW) -> DataFrame:
     return checked.join(bad, "batch_id", "left_anti")
 
 
-def table_changes(feed: TopicFeed, policy: str = REJECT_ROW) -> DataFrame:
+def table_changes(checked: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:
     """Per key, the last writable record in message order, aligned to the table."""
-    spec = feed.spec
     key_type = spec.table_type(spec.rule(spec.key))
     # Widen the key before grouping so the aggregate's partitioning is the join's.
-    records = writable_records(feed, policy).withColumn(spec.key, F.col(spec.key).cast(key_type))
+    records = writable_records(checked, policy).withColumn(spec.key, F.col(spec.key).cast(key_type))
     last = latest_per_key(records, [spec.key], MESSAGE_ORDER,
                           [c for c in spec.typed_columns if c != spec.key])
     return to_table_rows(last, spec)
@@ -49,7 +50,7 @@ def table_changes(feed: TopicFeed, policy: str = REJECT_ROW) -> DataFrame:
 def ingested_table(spark: SparkSession, tables_dir: str, policy: str = REJECT_ROW,
                    start_empty: bool = False) -> DataFrame:
     feed = TopicFeed(spark, tables_dir)
-    changes = table_changes(feed, policy)
+    changes = table_changes(feed.checked, feed.spec, policy)
     if start_empty:
         return changes
     start = read_table(spark, tables_dir, "airport_lookup").select(*feed.spec.table_columns)
@@ -82,7 +83,7 @@ def country_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
     before = read_table(spark, tables_dir, "airport_lookup").select(key, F.col("country").alias("old_country"))
-    changes = table_changes(feed).select(key, F.col("country").alias("new_country"))
+    changes = table_changes(feed.checked, feed.spec).select(key, F.col("country").alias("new_country"))
     moved = before.join(changes, key).where(~F.col("old_country").eqNullSafe(F.col("new_country")))
     return moved.groupBy("old_country", "new_country").agg(F.count(F.lit(1)).alias("moves"))
 
@@ -100,7 +101,7 @@ def lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = feed.spec
     key = spec.key
     before = read_table(spark, tables_dir, "airport_lookup").select(*spec.table_columns)
-    changes = table_changes(feed)
+    changes = table_changes(feed.checked, feed.spec)
     # Only keys with a new record can change; the others are unchanged by definition.
     b = before.alias("b")
     c = changes.alias("c")

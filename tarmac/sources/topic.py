@@ -33,6 +33,21 @@ def distinct_messages(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(MESSAGE_ID)
 
 
+def message_copies(landed: DataFrame) -> DataFrame:
+    """Distinct messages with ``copies``, the number of landed rows of each."""
+    return (landed.groupBy(*MESSAGE_ID)
+            .agg(F.any_value("key").alias("key"), F.any_value("value").alias("value"),
+                 F.any_value("timestamp").alias("timestamp"),
+                 F.count(F.lit(1)).alias("copies")))
+
+
+def stream_path(table_file: str) -> str:
+    """A glob naming exactly one landed table file, so the file stream source (which
+    watches folders) can read it: its folder becomes the base path."""
+    head, _, name = table_file.rstrip("/").rpartition("/")
+    return f"{head}/{name[:-1]}[{name[-1]}]" if name else table_file
+
+
 def _bucket_width(ranges: DataFrame) -> int:
     """Bucket width for the range join: a power of two near the mean length of non-empty
     ranges, so each message meets about two candidate ranges and each range spans about two
