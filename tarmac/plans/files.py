@@ -10,7 +10,7 @@ from tarmac.functions.casts import typed_value
 from tarmac.functions.json import json_object_text
 from tarmac.operators import records as R
 from tarmac.operators.upsert import latest_per_key, to_table_rows, upsert
-from tarmac.session import run_folder
+from tarmac.session import materialize, run_folder
 from tarmac.sources import landing
 from tarmac.sources.tables import read_spec, read_table, table_path
 from tarmac.spec import RecordSpec, wire_column
@@ -100,7 +100,7 @@ def load_files_to_lookup(spark: SparkSession, tables_dir: str, quarantine_dir: s
     with path and record number; with no valid record the table is returned unchanged."""
     spec = read_spec(spark, tables_dir)
     recs = landing.landed_records(_files(spark, tables_dir))
-    checked = R.check(typed_file_records(recs, spec), spec)
+    checked = materialize(R.check(typed_file_records(recs, spec), spec))
     rejects = R.reject_rows(checked, spec).select(*FILE_ORDER, "errors")
     rejects.write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "file_rejects"))
     key = spec.key

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.upsert import latest_per_key
 from tarmac.plans.feed import TopicFeed
 from tarmac.plans.ingest import writable_records
+from tarmac.session import materialize
 from tarmac.sources.tables import read_table
 
 GROUP = "country"
@@ -39,8 +40,8 @@ def _events(spark: SparkSession, tables_dir: str):
     moved = ev.where(~F.col("_had") | ~F.col(GROUP).eqNullSafe(F.col("_left")))
     plus = moved.select("batch_id", F.col(GROUP), F.lit(1).alias("d"))
     minus = moved.where("_had").select("batch_id", F.col("_left").alias(GROUP), F.lit(-1).alias("d"))
-    deltas = (plus.unionByName(minus).groupBy("batch_id", GROUP)
-              .agg(F.sum("d").cast("bigint").alias("delta")).where(F.col("delta") != 0))
+    deltas = materialize(plus.unionByName(minus).groupBy("batch_id", GROUP)
+                         .agg(F.sum("d").cast("bigint").alias("delta")).where(F.col("delta") != 0))
     initial = (read_table(spark, tables_dir, "airport_lookup").groupBy(GROUP)
                .agg(F.count(F.lit(1)).alias("initial")))
     return feed, deltas, initial
@@ -80,7 +81,7 @@ def country_ranking_history(spark: SparkSession, tables_dir: str, top_n: int = 2
     starts = (_null_safe_join(initial, deltas.select(GROUP).distinct().withColumn("_c", F.lit(1)), "full_outer")
               .select(GROUP, F.lit(0).alias("i"), F.coalesce(F.col("initial"), F.lit(0)).cast("bigint").alias("count")))
     steps = starts.unionByName(changes.select(GROUP, "i", F.col("count").cast("bigint")))
-    bounds = steps.groupBy(GROUP).agg(F.min("count").alias("lo"), F.max("count").alias("hi"))
+    bounds = materialize(steps.groupBy(GROUP).agg(F.min("count").alias("lo"), F.max("count").alias("hi")))
     floor_row = bounds.orderBy(F.desc("lo")).limit(top_n).agg(F.min("lo"), F.count(F.lit(1))).first()
     floor = floor_row[0] if floor_row[1] >= top_n else 0
     keep = bounds.where((F.col("hi") >= F.lit(floor)) & (F.col("hi") > 0)).select(GROUP)

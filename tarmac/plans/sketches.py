@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.feed import TopicFeed
+from tarmac.session import materialize
 
 
 def approx_distinct_airports_per_country(spark: SparkSession, tables_dir: str,
@@ -24,7 +25,7 @@ def approx_heavy_airports(spark: SparkSession, tables_dir: str, share: float = 0
     the per-id counts, never over the messages again."""
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    counts = (feed.typed.where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias("messages")))
+    counts = materialize(feed.typed.where(F.col(key).isNotNull())
+                         .groupBy(key).agg(F.count(F.lit(1)).alias("messages")))
     total = counts.agg(F.sum("messages")).first()[0] or 0
     return counts.where(F.col("messages") > F.lit(share * total))

@@ -34,3 +34,17 @@ def local_session(app: str = "tarmac", cores: int = 8, shuffle_partitions: int =
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
             .getOrCreate())
+
+
+def materialize(df):
+    """Compute a DataFrame once for several consumers and cut its lineage.
+
+    With a checkpoint folder set, the rows are written there (``checkpoint()``), so later
+    stages read them back even after executors are lost; otherwise they are persisted,
+    and lost blocks are recomputed from the lineage."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    return df.persist()

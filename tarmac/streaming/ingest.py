@@ -92,12 +92,15 @@ class IngestJob:
         if self.table_store.complete(epoch_id):
             log.info("batch %s: table version already complete, write skipped", epoch_id)
             return
-        changes = table_changes(checked, self.spec, self.policy)
-        if changes.isEmpty():
-            return
-        base = self.table_store.read(self.table_store.latest(before=epoch_id))
-        base = self.initial_table if base is None else base
-        self.table_store.write(epoch_id, upsert(base, changes, self.spec.key))
+        changes = table_changes(checked, self.spec, self.policy).persist()
+        try:
+            if changes.isEmpty():
+                return
+            base = self.table_store.read(self.table_store.latest(before=epoch_id))
+            base = self.initial_table if base is None else base
+            self.table_store.write(epoch_id, upsert(base, changes, self.spec.key))
+        finally:
+            changes.unpersist()
 
     def write_quarantine(self, checked: DataFrame) -> None:
         rejects = R.reject_rows(checked, self.spec).select(
