@@ -51,3 +51,41 @@ def duplicate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = t.where(F.col("iata").isNotNull() & ~F.col("iata").isin("", "\\N"))
     return (t.groupBy("iata").agg(F.count(F.lit(1)).alias("airports"))
             .where(F.col("airports") >= 2))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating each report.
+COUNT_BY_COUNTRY_SQL = """
+SELECT country, count(*) AS count FROM airport_lookup GROUP BY country
+"""
+
+RANK_COUNTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, country ASC NULLS LAST) AS INTEGER) AS rank,
+       country, count(*) AS count
+FROM airport_lookup GROUP BY country
+"""
+
+TOP_COUNTRIES_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, country ASC NULLS LAST) AS INTEGER) AS rank,
+         country, count(*) AS count
+  FROM airport_lookup GROUP BY country) ranked
+WHERE rank <= 20
+"""
+
+COUNTRY_GAUGE_SQL = """
+SELECT coalesce(nullif(country, ''), 'Unknown') AS country, count(*) AS count
+FROM airport_lookup GROUP BY 1
+"""
+
+DUPLICATE_CODES_SQL = """
+SELECT iata, count(*) AS airports FROM airport_lookup
+WHERE iata IS NOT NULL AND iata NOT IN ('', '\\N')
+GROUP BY iata HAVING count(*) >= 2
+"""
+
+SPELLING_VARIANTS_SQL = """
+SELECT lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS normalized,
+       count(DISTINCT country) AS variants, count(*) AS airports
+FROM airport_lookup WHERE country IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT country) >= 2
+"""

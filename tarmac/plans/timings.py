@@ -91,3 +91,27 @@ def upsert_cost_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = stage_counts(spark, tables_dir).select("batch_id", F.col("airports_written").alias("rows"))
     return (top.join(written, "batch_id", "left")
             .select("batch_id", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "seconds"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+DURATION_HISTOGRAM_SQL = """
+WITH r AS (SELECT DISTINCT * FROM batch_timings),
+     b(le) AS (VALUES (0.005), (0.01), (0.025), (0.05), (0.075), (0.1), (0.25), (0.5), (0.75),
+                      (1.0), (2.5), (5.0), (7.5), (10.0), ('Infinity'::DOUBLE))
+SELECT r.metric, b.le::DOUBLE AS le, count(*) FILTER (WHERE r.seconds <= b.le) AS count,
+       t.sum_seconds, t.total
+FROM r CROSS JOIN b
+JOIN (SELECT metric, sum(seconds) AS sum_seconds, count(*) AS total FROM r
+      WHERE seconds IS NOT NULL GROUP BY metric) t ON t.metric = r.metric
+WHERE r.seconds IS NOT NULL
+GROUP BY r.metric, b.le, t.sum_seconds, t.total
+"""
+
+BATCH_RETRY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM batch_timings)
+SELECT batch_id, count(DISTINCT attempt) AS attempts,
+       count(DISTINCT attempt) FILTER (WHERE outcome = 'error') AS failed_attempts,
+       arg_max(outcome, attempt * 2 + CASE WHEN outcome = 'error' THEN 1 ELSE 0 END) AS last_outcome
+FROM r GROUP BY batch_id
+HAVING max(attempt) > 1 OR bool_or(outcome = 'error')
+"""

@@ -142,3 +142,62 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01
     m = TopicFeed(spark, tables_dir).unique_messages.where(F.col("key").isNotNull())
     return m.groupBy("partition").agg(F.approx_count_distinct(F.hex("key"), rsd).alias("keys"),
                                       F.count(F.lit(1)).alias("messages"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+DEDUPE_LANDED_SQL = """
+SELECT topic, partition, count(*) AS landed, count(DISTINCT "offset") AS messages,
+       count(*) - count(DISTINCT "offset") AS copies
+FROM topic_messages GROUP BY topic, partition
+"""
+
+REDELIVERED_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_messages)
+SELECT partition, min("offset") AS first_offset, count(*) AS deliveries, key
+FROM m GROUP BY partition, key, value HAVING count(*) >= 2
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_messages),
+     p AS (SELECT partition, "offset", timestamp,
+                  max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+           FROM m)
+SELECT partition, "offset", (epoch_us(prior) - epoch_us(timestamp)) / 1e6 AS lateness_seconds
+FROM p WHERE timestamp < prior
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM topic_messages)
+SELECT b.batch_id, b.partition,
+       (b.end_offset - b.start_offset) - count(o."offset") AS missing
+FROM (SELECT DISTINCT batch_id, topic, partition, start_offset, end_offset FROM batch_offsets) b
+LEFT JOIN o ON o.topic = b.topic AND o.partition = b.partition
+           AND o."offset" >= b.start_offset AND o."offset" < b.end_offset
+GROUP BY b.batch_id, b.partition, b.start_offset, b.end_offset
+HAVING (b.end_offset - b.start_offset) - count(o."offset") > 0
+"""
+
+COMPACT_TOPIC_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_messages WHERE key IS NOT NULL),
+     l AS (SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS rn FROM m)
+SELECT partition, key, "offset", value FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+BATCH_FRESHNESS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_messages),
+     b AS (SELECT DISTINCT batch_id, topic, partition, start_offset, end_offset FROM batch_offsets),
+     c AS (SELECT batch_id, max(committed_at) AS committed_at FROM batch_offsets GROUP BY batch_id),
+     n AS (SELECT b.batch_id, max(m.timestamp) AS newest FROM m JOIN b
+           ON m.topic = b.topic AND m.partition = b.partition
+          AND m."offset" >= b.start_offset AND m."offset" < b.end_offset GROUP BY b.batch_id)
+SELECT n.batch_id, n.newest, (epoch_us(c.committed_at) - epoch_us(n.newest)) / 1e6 AS lag_seconds
+FROM n JOIN c USING (batch_id) WHERE c.committed_at IS NOT NULL
+"""
+
+HOURLY_VOLUME_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_messages)
+SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS hour, count(*) AS messages,
+       count(DISTINCT key) AS keys
+FROM m GROUP BY 1
+"""

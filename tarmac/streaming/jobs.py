@@ -88,3 +88,12 @@ def hourly_message_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_key = parts.groupBy("hour", "key").agg(F.sum("n").alias("n"))
     return per_key.groupBy("hour").agg(F.sum("n").cast("bigint").alias("messages"),
                                        F.count("key").alias("keys"))
+
+
+def stream_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit table the ingest stream writes: per batch it processed, the messages
+    landed, distinct, parsed, valid and rejected, and the airports written."""
+    job = ingest_job(spark, tables_dir)
+    job.run(topic_messages_stream(spark, tables_dir))
+    return job.audit().select("batch_id", "landed", "messages", "parsed", "valid", "rejected",
+                              "airports_written")
