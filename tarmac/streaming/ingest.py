@@ -5,9 +5,10 @@ the same rows:
 
 * the lookup table: a new version with the batch's last writable record per key upserted
   (skipped when a replay finds that version already complete);
-* the quarantine: rejected records with payload, position and reasons, written to the
-  folder of their batch and overwritten on replay, so a replay replaces, never adds;
-* the audit table: per-batch stage counts, overwritten on replay;
+* the quarantine: rejected records with batch id, payload, position and reasons, written
+  to the folder of their micro-batch and overwritten on replay, so a replay replaces,
+  never adds;
+* the audit table: per-batch stage counts in the micro-batch's folder, replaced on replay;
 * the gauge: per-country labelled counts of the table after the batch, written as a new
   version; a failed refresh leaves the last good label set in place.
 
@@ -82,8 +83,8 @@ class IngestJob:
         checked = self.checked(batch, epoch_id).persist()
         try:
             self.write_table(checked, epoch_id)
-            self.write_quarantine(checked)
-            self.write_audit(checked)
+            self.write_quarantine(checked, epoch_id)
+            self.write_audit(checked, epoch_id)
             self.refresh_gauge(epoch_id)
         finally:
             checked.unpersist()
@@ -102,15 +103,16 @@ class IngestJob:
         finally:
             changes.unpersist()
 
-    def write_quarantine(self, checked: DataFrame) -> None:
+    def write_quarantine(self, checked: DataFrame, epoch_id: int) -> None:
+        """Rejects of the micro-batch into its own folder; a replay overwrites the folder."""
         rejects = R.reject_rows(checked, self.spec).select(
             "batch_id", "partition", "offset", F.col("value_text").alias("payload"), "errors")
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.quarantine_path))
+        rejects.write.mode("overwrite").parquet(f"{self.quarantine_path}/epoch={epoch_id}")
 
-    def write_audit(self, checked: DataFrame) -> None:
-        (stage_counts_of(checked, self.spec.key).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.audit_path))
+    def write_audit(self, checked: DataFrame, epoch_id: int) -> None:
+        """Per-batch stage counts of the micro-batch into its own folder, replaced on replay."""
+        (stage_counts_of(checked, self.spec.key)
+         .write.mode("overwrite").parquet(f"{self.audit_path}/epoch={epoch_id}"))
 
     def refresh_gauge(self, epoch_id: int) -> None:
         try:
@@ -142,10 +144,10 @@ class IngestJob:
         return self.initial_table if current is None else current
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        return self.spark.read.parquet(self.quarantine_path).drop("epoch")
 
     def audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.audit_path)
+        return self.spark.read.parquet(self.audit_path).drop("epoch")
 
     def gauge(self) -> DataFrame:
         g = self.gauge_store.read()
