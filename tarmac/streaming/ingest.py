@@ -57,13 +57,15 @@ class IngestJob:
     """Upsert a message stream into a versioned lookup table under ``root``."""
 
     def __init__(self, spark: SparkSession, spec: RecordSpec, root: str, initial_table: DataFrame,
-                 batch_log: DataFrame | None = None, policy: str = REJECT_ROW):
+                 batch_log: DataFrame | None = None, policy: str = REJECT_ROW,
+                 sql_table=None):
         self.spark = spark
         self.spec = spec
         self.root = root.rstrip("/")
         self.initial_table = initial_table.select(*spec.table_columns)
         self.batch_log = batch_log
         self.policy = policy
+        self.sql_table = sql_table   # optional JdbcLookupTable receiving each batch's merge
         self.table_store = VersionedTable(spark, f"{self.root}/table")
         self.gauge_store = VersionedTable(spark, f"{self.root}/gauge")
         self.quarantine_path = f"{self.root}/quarantine"
@@ -90,13 +92,18 @@ class IngestJob:
             checked.unpersist()
 
     def write_table(self, checked: DataFrame, epoch_id: int) -> None:
-        if self.table_store.complete(epoch_id):
+        table_done = self.table_store.complete(epoch_id)
+        if table_done and self.sql_table is None:
             log.info("batch %s: table version already complete, write skipped", epoch_id)
             return
         changes = table_changes(checked, self.spec, self.policy).persist()
         try:
             if changes.isEmpty():
                 return
+            if self.sql_table is not None:
+                self.sql_table.merge(changes, epoch_id)     # idempotent: same rows, same result
+            if table_done:
+                return
             base = self.table_store.read(self.table_store.latest(before=epoch_id))
             base = self.initial_table if base is None else base
             self.table_store.write(epoch_id, upsert(base, changes, self.spec.key))

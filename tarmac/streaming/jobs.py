@@ -97,3 +97,18 @@ def stream_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     job.run(topic_messages_stream(spark, tables_dir))
     return job.audit().select("batch_id", "landed", "messages", "parsed", "valid", "rejected",
                               "airports_written")
+
+
+def sync_lookup_to_sql(spark: SparkSession, tables_dir: str, url: str, table: str = "airports_lookup",
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """Run the ingest stream with a SQL database table as a second sink: the table starts
+    with the folder's lookup rows and receives one staged, set-based merge per micro-batch
+    in one transaction; returns the SQL table read back after the last batch."""
+    from tarmac.sources.jdbc import JdbcLookupTable
+    spec = read_spec(spark, tables_dir)
+    sql = JdbcLookupTable(spark, url, table, spec, properties)
+    sql.bootstrap(read_table(spark, tables_dir, "airport_lookup"))
+    job = IngestJob(spark, spec, run_folder(spark, "sql_sync"), read_table(spark, tables_dir, "airport_lookup"),
+                    batch_log=read_table(spark, tables_dir, "batch_offsets"), sql_table=sql)
+    job.run(topic_messages_stream(spark, tables_dir))
+    return sql.read()
