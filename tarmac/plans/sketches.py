@@ -9,12 +9,21 @@ from tarmac.plans.feed import TopicFeed
 from tarmac.session import materialize
 
 
-def approx_distinct_airports_per_country(spark: SparkSession, tables_dir: str,
-                                         rsd: float = 0.01) -> DataFrame:
+LG_K = 14   # HLL sketch size: 2^14 buckets, about 0.8% relative standard error
+
+
+def distinct_estimate(column: str, lg_k: int = LG_K):
+    """Distinct-count estimate from a DataSketches HLL sketch: exact while the sketch is
+    still a list of hash coupons (small groups), about 1/sqrt(2^lg_k) error beyond;
+    sketches merge map-side like any partial aggregate."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_distinct_airports_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact country text, an estimate of distinct airports over all writable versions."""
     feed = TopicFeed(spark, tables_dir)
     return (feed.valid.groupBy("country")
-            .agg(F.approx_count_distinct(feed.spec.key, rsd).alias("airports")))
+            .agg(distinct_estimate(feed.spec.key).alias("airports")))
 
 
 def approx_heavy_airports(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

@@ -136,11 +136,12 @@ def unknown_json_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("json_key").agg(F.count(F.lit(1)).alias("messages")))
 
 
-def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per partition, an estimate of distinct message keys (HyperLogLog++, merged map-side)
+def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition, an estimate of distinct message keys (an HLL sketch, merged map-side)
     and the exact number of keyed messages."""
+    from tarmac.plans.sketches import distinct_estimate
     m = TopicFeed(spark, tables_dir).unique_messages.where(F.col("key").isNotNull())
-    return m.groupBy("partition").agg(F.approx_count_distinct(F.hex("key"), rsd).alias("keys"),
+    return m.groupBy("partition").agg(distinct_estimate("key").alias("keys"),
                                       F.count(F.lit(1)).alias("messages"))
 
 
