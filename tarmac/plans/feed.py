@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import records as R
 from tarmac.sources.tables import read_spec, read_table
-from tarmac.sources.topic import attach_batches, message_copies
+from tarmac.sources.topic import batched_messages, message_copies
 from tarmac.spec import RecordSpec
 
 
@@ -46,7 +46,7 @@ class TopicFeed:
 
     @property
     def messages(self) -> DataFrame:
-        return attach_batches(self.unique_messages, self.batch_log)
+        return batched_messages(self.landed, self.batch_log)
 
     @property
     def typed(self) -> DataFrame:

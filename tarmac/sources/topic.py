@@ -60,7 +60,8 @@ def _bucket_width(ranges: DataFrame) -> int:
     return 1 << (mean.bit_length() - 1)
 
 
-def attach_batches(messages: DataFrame, batch_log: DataFrame, how: str = "left") -> DataFrame:
+def attach_batches(messages: DataFrame, batch_log: DataFrame, how: str = "left",
+                   keep_bucket: bool = False) -> DataFrame:
     """Add ``batch_id``: the batch whose range ``[start_offset, end_offset)`` holds the
     message's offset in its topic and partition.
 
@@ -83,7 +84,24 @@ def attach_batches(messages: DataFrame, batch_log: DataFrame, how: str = "left")
             & (m["_m_bucket"] == spans["_b_bucket"])
             & (m["offset"] >= spans["start_offset"]) & (m["offset"] < spans["end_offset"]))
     joined = m.join(spans, cond, how)
-    return joined.drop("_m_bucket", "_b_topic", "_b_partition", "_b_bucket", "start_offset", "end_offset")
+    joined = joined.drop("_b_topic", "_b_partition", "_b_bucket", "start_offset", "end_offset")
+    return joined if keep_bucket else joined.drop("_m_bucket")
+
+
+def batched_messages(landed: DataFrame, batch_log: DataFrame, how: str = "left") -> DataFrame:
+    """Distinct messages with ``copies`` and ``batch_id``, in one payload shuffle.
+
+    The range join runs on the landed rows first; copies of a message share its offset
+    bucket, so deduplicating on (topic, partition, bucket, offset) reuses the join's
+    partitioning instead of shuffling every payload a second time when the batch log is
+    too large to broadcast."""
+    j = attach_batches(landed, batch_log, how=how, keep_bucket=True)
+    return (j.groupBy("topic", "partition", "_m_bucket", "offset")
+            .agg(F.any_value("key").alias("key"), F.any_value("value").alias("value"),
+                 F.any_value("timestamp").alias("timestamp"),
+                 F.any_value("batch_id").alias("batch_id"),
+                 F.count(F.lit(1)).alias("copies"))
+            .drop("_m_bucket"))
 
 
 def read_messages(spark: SparkSession, topic_path: str, batch_log_path: str | None = None) -> DataFrame:

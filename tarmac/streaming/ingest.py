@@ -30,7 +30,7 @@ from tarmac.operators import records as R
 from tarmac.operators import reports
 from tarmac.operators.upsert import upsert
 from tarmac.plans.ingest import REJECT_ROW, table_changes
-from tarmac.sources.topic import attach_batches, message_copies
+from tarmac.sources.topic import batched_messages, message_copies
 from tarmac.spec import RecordSpec
 from tarmac.streaming.store import VersionedTable
 
@@ -74,11 +74,10 @@ class IngestJob:
 
     # -- one micro-batch ---------------------------------------------------------------
     def checked(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        msgs = message_copies(batch)
         if self.batch_log is not None:
-            msgs = attach_batches(msgs, self.batch_log, how="inner")
+            msgs = batched_messages(batch, self.batch_log, how="inner")
         else:
-            msgs = msgs.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
+            msgs = message_copies(batch).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
         return R.check(R.decode(msgs, self.spec), self.spec)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
