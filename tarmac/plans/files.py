@@ -72,18 +72,49 @@ def publish_landing_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Publish the first ``cap`` landed records in file order as keyed JSON messages.
 
     The cap is taken in file order before any validation. Messages are written to a folder
-    with the topic's columns (the Kafka sink takes the same ``key, value, topic``); nothing
-    is written when no record is read. Returns the published rows read back."""
+    with the topic's columns (:func:`write_to_kafka` sends the same rows to a broker), and
+    the counts of records read, capped and sent to ``<out>/counts``; nothing is written
+    when no record is read. Returns the published rows read back."""
     from tarmac.plans.bootstrap import ensure_lookup_table
     spec = read_spec(spark, tables_dir)
     ensure_lookup_table(spark, spec, location=table_path(tables_dir, "airport_lookup"))
+    target = out_dir or run_folder(spark, "published")
     recs = landing.landed_records(_files(spark, tables_dir))
+    read = recs.count()
+    schema = "path string, member string, row_no int, key binary, value binary"
+    if read == 0:
+        return spark.createDataFrame([], schema)
     if cap is not None:
         recs = recs.orderBy(F.asc("path"), F.asc_nulls_first("member"), F.asc("row_no")).limit(cap)
     msgs = file_messages(recs, spec).withColumn("topic", F.lit(topic))
+    msgs.write.mode("overwrite").parquet(f"{target}/messages")
+    published = spark.read.parquet(f"{target}/messages")
+    sent = published.count()
+    capped = read if cap is None else min(read, cap)
+    spark.createDataFrame([(read, capped, sent)], "read bigint, capped bigint, sent bigint") \
+        .write.mode("overwrite").parquet(f"{target}/counts")
+    return published.select(*FILE_ORDER, "key", "value")
+
+
+def write_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send keyed messages to a Kafka topic (needs Spark's Kafka connector)."""
+    (messages.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
+def publish_with_acknowledgements(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                  cap: int | None = RECORD_CAP) -> DataFrame:
+    """Publish the landed records and count the messages enqueued against those the sink
+    acknowledged. A Spark write commits all of its tasks or fails, so a message counts as
+    acknowledged once the job that wrote it has committed; the per-message wait of the
+    producer client becomes the job's commit."""
     target = out_dir or run_folder(spark, "published")
-    msgs.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*FILE_ORDER, "key", "value")
+    published = publish_landing_files(spark, tables_dir, out_dir=target, cap=cap)
+    acknowledged = published.count()
+    counts = (spark.read.parquet(f"{target}/counts") if acknowledged
+              else spark.createDataFrame([(0, 0, 0)], "read bigint, capped bigint, sent bigint"))
+    return counts.select(F.col("capped").alias("enqueued"), F.lit(acknowledged).cast("bigint")
+                         .alias("acknowledged"))
 
 
 def typed_file_records(records: DataFrame, spec: RecordSpec) -> DataFrame:

@@ -87,3 +87,15 @@ def test_landed_tables_round_trip(spark, data_root, scale):
         value = json.loads(bytes(m.value))
         for i, name in enumerate(r.header):
             assert value[name] == (r.fields[i] if i < len(r.fields) else None)
+
+
+def test_publish_counts_and_acknowledgements(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    out = str(tmp_path / "pub")
+    pub = files.publish_landing_files(spark, folder, out_dir=out, cap=100)
+    assert pub.count() == 100
+    c = spark.read.parquet(f"{out}/counts").first()
+    total = landing.landed_records(spark.read.parquet(f"{folder}/landing_files.parquet")).count()
+    assert (c.read, c.capped, c.sent) == (total, 100, 100)
+    ack = files.publish_with_acknowledgements(spark, folder, out_dir=str(tmp_path / "ack")).first()
+    assert ack.enqueued == ack.acknowledged == min(total, files.RECORD_CAP)
