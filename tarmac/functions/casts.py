@@ -21,13 +21,16 @@ _INT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]*)$"
 _FLOAT_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
 
 
+_WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def to_int32(text: Column) -> Column:
     t = _trimmed(text)
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    whole = F.substring_index(t, ".", 1)        # sign and digits before any fraction
     digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(t.rlike(_INT_TEXT), digits.try_cast("int"))
 

@@ -33,10 +33,13 @@ def decode_wire(text: Column, spec: RecordSpec) -> list[list[Column]]:
              text.rlike(r":\s*-?[0-9]").alias("_has_number")]
     second = []
     for name in spec.wire_names:
+        parsed = F.col("_json").getField(name)
         literal = F.regexp_extract(text, r'"\Q' + name + r'\E"\s*:\s*' + _NUMBER + r"\s*[,}]", 1)
+        # The raw-text scan appears once, inside the branch taken only when the payload
+        # holds a bare number, so it is never hoisted out and run for every message.
         value = F.when(F.col("_is_object"),
-                       F.when(F.col("_has_number") & (literal != ""), literal)
-                       .otherwise(F.col("_json").getField(name)))
+                       F.when(F.col("_has_number"), F.coalesce(F.nullif(literal, F.lit("")), parsed))
+                       .otherwise(parsed))
         second.append(value.alias(name))
     return [first, second]
 
