@@ -28,15 +28,20 @@ def decode(messages: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add ``value_text``, ``parsed``, the wire texts and the typed columns."""
     df = messages.withColumn("value_text", utf8_text(F.col("value")))
     parse, fields = decode_wire(F.col("value_text"), spec)
+    by_name = dict(zip(spec.wire_names, fields))
     df = df.select("*", *parse)
-    # Flatten through inline(array(struct)) so that filters on the typed columns stop at
-    # the generator instead of being pushed below it with a copy of the JSON parse each.
-    df = df.select(*messages.columns, "value_text", F.col("_is_object").alias("parsed"),
-                   F.inline(F.array(F.struct(*[f for f in fields]))))
-    wire = [F.col(f"`{r.wire_name}`").alias(wire_col(r.column_name)) for r in spec.typed]
-    df = df.select(*messages.columns, "value_text", "parsed", *wire)
-    return df.select("*", *[typed_value(F.col(wire_col(r.column_name)), r.data_type)
-                            .alias(r.column_name) for r in spec.typed])
+    df = df.select(*messages.columns, "value_text", "_is_object", F.struct(
+        *[by_name[r.wire_name].alias(wire_col(r.column_name)) for r in spec.typed]).alias("_w"))
+
+    def wire(r):
+        return F.col("_w").getField(wire_col(r.column_name))
+
+    # Wire texts and typed values leave through one generator: filters on them (validity)
+    # stop above it instead of being pushed below with copies of the JSON parse and casts.
+    out = F.struct(*[wire(r).alias(wire_col(r.column_name)) for r in spec.typed],
+                   *[typed_value(wire(r), r.data_type).alias(r.column_name) for r in spec.typed])
+    return df.select(*messages.columns, "value_text", F.col("_is_object").alias("parsed"),
+                     F.inline(F.array(out)))
 
 
 def rules_ok(spec: RecordSpec) -> Column:
