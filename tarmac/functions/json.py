@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from tarmac.spec import RecordSpec
 
+_CORRUPT = "_corrupt_payload"
+
 # A JSON number token (RFC 8259) following a key.
 _NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 
@@ -24,24 +26,29 @@ def decode_wire(text: Column, spec: RecordSpec) -> list[list[Column]]:
     JSON parser re-prints numbers, so ``12.50`` is recovered from the raw text). A NULL,
     empty, truncated or non-object payload gives NULL fields.
 
-    Returns two projection steps: the first parses once (``_json``, ``_is_object``,
-    ``_has_number``), the second derives one column per wire field from them. Keeping
+    Returns two projection steps: the first parses once (``_json``, ``_has_number``), the
+    second derives ``_is_object`` and one column per wire field from them. Keeping
     them apart stops the optimizer from re-parsing the payload once per field.
     """
-    first = [F.from_json(text, wire_struct(spec)).alias("_json"),
-             json_keys(text).isNotNull().alias("_is_object"),
+    schema = wire_struct(spec).add(_CORRUPT, T.StringType(), True)
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    first = [parsed.alias("_json"),
              text.rlike(r":\s*-?[0-9]").alias("_has_number")]
+    # A complete JSON object parses with no corrupt-record text; anything else (truncated,
+    # empty, an array or a scalar) is either NULL or carries its text there.
+    is_object = F.col("_json").isNotNull() & F.col("_json").getField(_CORRUPT).isNull()
+    first_fields = [is_object.alias("_is_object")]
     second = []
     for name in spec.wire_names:
         parsed = F.col("_json").getField(name)
         literal = F.regexp_extract(text, r'"\Q' + name + r'\E"\s*:\s*' + _NUMBER + r"\s*[,}]", 1)
         # The raw-text scan appears once, inside the branch taken only when the payload
         # holds a bare number, so it is never hoisted out and run for every message.
-        value = F.when(F.col("_is_object"),
+        value = F.when(is_object,
                        F.when(F.col("_has_number"), F.coalesce(F.nullif(literal, F.lit("")), parsed))
                        .otherwise(parsed))
         second.append(value.alias(name))
-    return [first, second]
+    return [first, first_fields + second]
 
 
 def json_keys(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.casts import typed_value
-from tarmac.functions.json import decode_wire, json_keys
+from tarmac.functions.json import decode_wire
 from tarmac.functions.text import fits_width, utf8_text
 from tarmac.spec import RecordSpec
 
@@ -28,9 +28,10 @@ def decode(messages: DataFrame, spec: RecordSpec) -> DataFrame:
     """Add ``value_text``, ``parsed``, the wire texts and the typed columns."""
     df = messages.withColumn("value_text", utf8_text(F.col("value")))
     parse, fields = decode_wire(F.col("value_text"), spec)
+    is_object, fields = fields[0], fields[1:]
     by_name = dict(zip(spec.wire_names, fields))
     df = df.select("*", *parse)
-    df = df.select(*messages.columns, "value_text", "_is_object", F.struct(
+    df = df.select(*messages.columns, "value_text", is_object, F.struct(
         *[by_name[r.wire_name].alias(wire_col(r.column_name)) for r in spec.typed]).alias("_w"))
 
     def wire(r):
