@@ -87,12 +87,12 @@ def publish_landing_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     if cap is not None:
         recs = recs.orderBy(F.asc("path"), F.asc_nulls_first("member"), F.asc("row_no")).limit(cap)
     msgs = file_messages(recs, spec).withColumn("topic", F.lit(topic))
-    msgs.write.mode("overwrite").parquet(f"{target}/messages")
+    msgs.write.mode("errorifexists").parquet(f"{target}/messages")
     published = spark.read.parquet(f"{target}/messages")
     sent = published.count()
     capped = read if cap is None else min(read, cap)
     spark.createDataFrame([(read, capped, sent)], "read bigint, capped bigint, sent bigint") \
-        .write.mode("overwrite").parquet(f"{target}/counts")
+        .write.mode("errorifexists").parquet(f"{target}/counts")
     return published.select(*FILE_ORDER, "key", "value")
 
 
@@ -133,7 +133,7 @@ def load_files_to_lookup(spark: SparkSession, tables_dir: str, quarantine_dir: s
     recs = landing.landed_records(_files(spark, tables_dir))
     checked = materialize(R.check(typed_file_records(recs, spec), spec))
     rejects = R.reject_rows(checked, spec).select(*FILE_ORDER, "errors")
-    rejects.write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "file_rejects"))
+    rejects.write.mode("errorifexists").parquet(quarantine_dir or run_folder(spark, "file_rejects"))
     key = spec.key
     valid = (checked.where(F.col("rules_ok") & F.col("widths_ok"))
              .withColumn(key, F.col(key).cast(spec.table_type(spec.rule(key))))

@@ -48,7 +48,7 @@ def dedupe_landed_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     feed = TopicFeed(spark, tables_dir)
     target = out_dir or run_folder(spark, "distinct_messages")
     (feed.unique_messages.select("key", "value", *MESSAGE_ID, "timestamp", "copies")
-     .write.mode("overwrite").parquet(target))
+     .write.mode("errorifexists").parquet(target))
     written = spark.read.parquet(target)
     return (written.groupBy("topic", "partition")
             .agg(F.sum("copies").alias("landed"), F.count(F.lit(1)).alias("messages"))

@@ -54,4 +54,8 @@ class VersionedTable:
         return None if v is None else self.spark.read.parquet(self.path(v))
 
     def write(self, version: int, df: DataFrame) -> None:
+        """Write a version. Only an incomplete version left by an interrupted attempt of
+        the same batch is ever replaced; complete versions are never rewritten."""
+        if self.complete(version):
+            raise FileExistsError(f"version {version} is already complete")
         df.write.mode("overwrite").parquet(self.path(version))
