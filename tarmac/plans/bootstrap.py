@@ -42,7 +42,12 @@ def ensure_lookup_table(spark: SparkSession, spec: RecordSpec, location: str | N
         from tarmac.session import state_root
         location = f"{state_root(spark)}/tarmac/warehouse/{table}"
     database = database or lookup_database(location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    from tarmac.session import state_root
+    try:
+        db_location = f" LOCATION '{state_root(spark)}/tarmac/warehouse/{database}.db'"
+    except RuntimeError:      # no shared folder set: the catalog's default warehouse
+        db_location = ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{db_location}")
     name = f"`{database}`.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table_ddl(spec)}) USING parquet "
               f"LOCATION '{location}'")
