@@ -33,8 +33,12 @@ def writable_records(checked: DataFrame, policy: str = REJECT_ROW) -> DataFrame:
     if policy != REJECT_BATCH:
         raise ValueError(f"unknown policy {policy!r}")
     # One row per batch: shuffled by batch id and broadcast by AQE only when it proves small.
-    bad = checked.where(~F.col("widths_ok")).select("batch_id").distinct()
-    return checked.join(bad, "batch_id", "left_anti")
+    return checked.join(discarded_batches(checked), "batch_id", "left_anti")
+
+
+def discarded_batches(checked: DataFrame) -> DataFrame:
+    """Batches holding a record that passes the rules but is too wide (one row per batch)."""
+    return checked.where(F.col("rules_ok") & ~F.col("widths_ok")).select("batch_id").distinct()
 
 
 def table_changes(checked: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators import records as R
 from tarmac.operators import reports
 from tarmac.operators.upsert import upsert
-from tarmac.plans.ingest import REJECT_ROW, table_changes
+from tarmac.plans.ingest import REJECT_BATCH, REJECT_ROW, discarded_batches, table_changes
 from tarmac.sources.topic import batched_messages, message_copies
 from tarmac.spec import RecordSpec
 from tarmac.streaming.store import VersionedTable
@@ -110,9 +110,21 @@ class IngestJob:
             changes.unpersist()
 
     def write_quarantine(self, checked: DataFrame, epoch_id: int) -> None:
-        """Rejects of the micro-batch into its own folder; a replay overwrites the folder."""
-        rejects = R.reject_rows(checked, self.spec).select(
-            "batch_id", "partition", "offset", F.col("value_text").alias("payload"), "errors")
+        """Rejects of the micro-batch into its own folder; a replay overwrites the folder.
+        Under ``reject_batch`` every record of a discarded batch goes there too, its own
+        failures followed by the entry (batch_id, discarded)."""
+        rejects = R.reject_rows(checked, self.spec)
+        if self.policy == REJECT_BATCH:
+            bad = discarded_batches(checked).withColumn("_discarded", F.lit(True))
+            marked = checked.join(bad, "batch_id", "left").withColumn(
+                "_discarded", F.coalesce(F.col("_discarded"), F.lit(False)))
+            rejects = (marked.where(~(F.col("rules_ok") & F.col("widths_ok")) | F.col("_discarded"))
+                       .withColumn("errors", F.when(F.col("_discarded"), F.concat(
+                           R.errors(self.spec), F.array(F.struct(F.lit("batch_id").alias("field"),
+                                                                 F.lit("discarded").alias("rule")))))
+                                   .otherwise(R.errors(self.spec))))
+        rejects = rejects.select("batch_id", "partition", "offset",
+                                 F.col("value_text").alias("payload"), "errors")
         rejects.write.mode("overwrite").parquet(f"{self.quarantine_path}/epoch={epoch_id}")
 
     def write_audit(self, checked: DataFrame, epoch_id: int) -> None:

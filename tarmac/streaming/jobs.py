@@ -33,6 +33,26 @@ def ingest_topic_to_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.table()
 
 
+def ingest_topic_atomic_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest stream with all-or-nothing batches: a batch holding one over-wide record
+    changes nothing and all its records go to the quarantine; each batch's table write
+    commits as one version."""
+    job = ingest_job(spark, tables_dir, policy="reject_batch")
+    job.run(topic_messages_stream(spark, tables_dir))
+    return job.table()
+
+
+def rebuild_lookup_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the whole topic from the earliest offset into an empty table written to a new
+    folder (the table being read is never overwritten); rejects are quarantined."""
+    spec = read_spec(spark, tables_dir)
+    empty = spark.createDataFrame([], spec.table_schema())
+    job = IngestJob(spark, spec, run_folder(spark, "rebuild"), empty,
+                    batch_log=read_table(spark, tables_dir, "batch_offsets"))
+    job.run(topic_messages_stream(spark, tables_dir))
+    return job.table()
+
+
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rejected records of each micro-batch, kept in per-batch folders by the stream."""
     job = ingest_job(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 import pytest
 from conftest import rows
+from pyspark.sql import functions as F
 
 from tarmac.operators import records as R
 from tarmac.plans import ingest, records, topic, timings
@@ -49,3 +50,33 @@ def test_replayed_batch_skips_table_write_and_replaces_outputs(spark, folder, tm
 def test_topic_stream_jobs(spark, folder):
     same(jobs.read_topic_messages(spark, folder), topic.read_topic_messages_batch(spark, folder))
     same(jobs.hourly_message_volume(spark, folder), topic.hourly_message_volume_batch(spark, folder))
+
+
+def test_atomic_and_rebuild_streams(spark, folder):
+    same(jobs.ingest_topic_atomic_batches(spark, folder), ingest.ingest_topic_atomic_batches(spark, folder))
+    same(jobs.rebuild_lookup_from_topic(spark, folder), ingest.rebuild_lookup_from_topic_batch(spark, folder))
+
+
+def test_discarded_batches_are_quarantined_whole(spark, folder):
+    job = jobs.ingest_job(spark, folder, policy="reject_batch")
+    job.run(jobs.topic_messages_stream(spark, folder))
+    feed = TopicFeed(spark, folder)
+    checked = feed.checked
+    bad = {r.batch_id for r in ingest.discarded_batches(checked).collect()}
+    q = job.quarantine()
+    in_bad = checked.where(F.col("batch_id").isin(list(bad))).count()
+    rejected_elsewhere = R.reject_rows(checked.where(~F.col("batch_id").isin(list(bad))), feed.spec).count()
+    assert q.count() == in_bad + rejected_elsewhere
+    marked = q.where("exists(errors, e -> e.rule = 'discarded')")
+    assert {r.batch_id for r in marked.select("batch_id").distinct().collect()} == bad
+
+
+def test_failed_gauge_refresh_keeps_last_labels(spark, folder, tmp_path):
+    feed = TopicFeed(spark, folder)
+    job = IngestJob(spark, feed.spec, str(tmp_path / "g"),
+                    spark.read.parquet(f"{folder}/airport_lookup.parquet"), batch_log=feed.batch_log)
+    job.process_batch(feed.landed, 0)
+    before = rows(job.gauge())
+    job.table = lambda: (_ for _ in ()).throw(OSError("table store unreachable"))
+    job.refresh_gauge(1)                      # fails; the stream keeps running
+    assert rows(job.gauge()) == before
