@@ -77,6 +77,15 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.col("messages") - F.col("valid")).alias("rejected"), "airports_written")
 
 
+def stage_counts_audit(spark: SparkSession, tables_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Stage counts written to an audit table partitioned by batch id, then read back."""
+    from tarmac.session import run_folder
+    target = audit_dir or run_folder(spark, "stage_audit")
+    stage_counts(spark, tables_dir).write.mode("errorifexists").partitionBy("batch_id").parquet(target)
+    audit = spark.read.parquet(target)
+    return audit.select("batch_id", "landed", "messages", "parsed", "valid", "rejected", "airports_written")
+
+
 def batches_without_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches that hold no writable record, so their upsert leaves the table untouched."""
     s = stage_counts(spark, tables_dir)
