@@ -79,7 +79,7 @@ def publish_landing_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     spec = read_spec(spark, tables_dir)
     ensure_lookup_table(spark, spec, location=table_path(tables_dir, "airport_lookup"))
     target = out_dir or run_folder(spark, "published")
-    recs = landing.landed_records(_files(spark, tables_dir))
+    recs = materialize(landing.landed_records(_files(spark, tables_dir)))   # parsed once
     read = recs.count()
     schema = "path string, member string, row_no int, key binary, value binary"
     if read == 0:

@@ -78,10 +78,10 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_counts_audit(spark: SparkSession, tables_dir: str, audit_dir: str | None = None) -> DataFrame:
-    """Stage counts written to an audit table partitioned by batch id, then read back."""
+    """Stage counts written to an audit table (one row per batch), then read back."""
     from tarmac.session import run_folder
     target = audit_dir or run_folder(spark, "stage_audit")
-    stage_counts(spark, tables_dir).write.mode("errorifexists").partitionBy("batch_id").parquet(target)
+    stage_counts(spark, tables_dir).write.mode("errorifexists").parquet(target)
     audit = spark.read.parquet(target)
     return audit.select("batch_id", "landed", "messages", "parsed", "valid", "rejected", "airports_written")
 
