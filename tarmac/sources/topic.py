@@ -49,15 +49,16 @@ def stream_path(table_file: str) -> str:
 
 
 def _bucket_width(ranges: DataFrame) -> int:
-    """Bucket width for the range join: a power of two near the mean length of non-empty
-    ranges, so each message meets about two candidate ranges and each range spans about two
-    buckets whatever the batch sizes are. One scalar aggregate over the batch log."""
-    row = ranges.agg(F.sum(F.col("end_offset") - F.col("start_offset")).alias("n"),
-                     F.count(F.lit(1)).alias("c")).first()
-    if not row or not row.c:
+    """Bucket width for the range join: a power of two near the median length of non-empty
+    ranges. Each range then spans about two buckets and each message meets about two
+    candidate ranges; the median keeps one huge backfill range from widening the buckets
+    for all the small ones. One scalar query over the batch log."""
+    row = ranges.agg(F.percentile_approx(F.col("end_offset") - F.col("start_offset"), 0.5)
+                     .alias("m")).first()
+    if not row or row.m is None:
         return 1
-    mean = max(1, int(row.n // row.c))
-    return 1 << (mean.bit_length() - 1)
+    median = max(1, int(row.m))
+    return 1 << (median.bit_length() - 1)
 
 
 def attach_batches(messages: DataFrame, batch_log: DataFrame, how: str = "left",
@@ -66,7 +67,7 @@ def attach_batches(messages: DataFrame, batch_log: DataFrame, how: str = "left",
     message's offset in its topic and partition.
 
     A range join written as an equi-join: offsets are cut into buckets of a width adapted
-    to the range sizes, each range is listed under the buckets it touches, and the join on
+    to the range sizes (the median range length), each range is listed under the buckets it touches, and the join on
     (topic, partition, bucket) only compares a message with the few ranges of its bucket.
     A hot partition is split by offset buckets, so no task holds a whole partition.
     """
