@@ -53,6 +53,21 @@ def duplicate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("airports") >= 2))
 
 
+def lookup_value_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text column of the lookup table: rows holding NULL, '', the text \\N or the
+    text 'Unknown', the placeholders that stand in for missing values."""
+    t = _lookup(spark, tables_dir)
+    text_cols = [f.name for f in t.schema.fields if f.dataType.simpleString() == "string"]
+    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in text_cols])
+    per = (t.select(F.explode(items).alias("x"))
+           .groupBy(F.col("x.column_name").alias("column_name"))
+           .agg(F.count_if(F.col("x.v").isNull()).alias("nulls"),
+                F.count_if(F.col("x.v") == "").alias("empty"),
+                F.count_if(F.col("x.v") == "\\N").alias("backslash_n"),
+                F.count_if(F.col("x.v") == "Unknown").alias("unknown")))
+    return per
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating each report.
 COUNT_BY_COUNTRY_SQL = """
 SELECT country, count(*) AS count FROM airport_lookup GROUP BY country
@@ -83,6 +98,18 @@ WHERE iata IS NOT NULL AND iata NOT IN ('', '\\N')
 GROUP BY iata HAVING count(*) >= 2
 """
 
+LOOKUP_VALUE_CENSUS_SQL = """
+WITH t AS (SELECT name, city, country, iata, icao, timezone, dst, database_timezone_type, source
+           FROM airport_lookup),
+     u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (v FOR column_name IN
+             (name, city, country, iata, icao, timezone, dst, database_timezone_type, source)))
+SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v = '') AS empty,
+       count(*) FILTER (WHERE v = '\\N') AS backslash_n,
+       count(*) FILTER (WHERE v = 'Unknown') AS unknown
+FROM u GROUP BY column_name
+"""
+
 SPELLING_VARIANTS_SQL = """
 SELECT lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS normalized,
        count(DISTINCT country) AS variants, count(*) AS airports

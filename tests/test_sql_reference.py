@@ -18,6 +18,7 @@ CASES = [
     ("country_gauge", lookup.country_gauge, lookup.COUNTRY_GAUGE_SQL),
     ("duplicate_codes", lookup.duplicate_codes, lookup.DUPLICATE_CODES_SQL),
     ("country_spelling_variants", lookup.country_spelling_variants, lookup.SPELLING_VARIANTS_SQL),
+    ("lookup_value_census", lookup.lookup_value_census, lookup.LOOKUP_VALUE_CENSUS_SQL),
     ("duration_histogram", timings.duration_histogram, timings.DURATION_HISTOGRAM_SQL),
     ("batch_retry_report", timings.batch_retry_report, timings.BATCH_RETRY_REPORT_SQL),
     ("dedupe_landed_messages", None, topic.DEDUPE_LANDED_SQL),
