@@ -29,9 +29,12 @@ def rank_counts(counts: DataFrame, group: str) -> DataFrame:
 
 
 def top_counts(counts: DataFrame, group: str, n: int) -> DataFrame:
-    """The first ``n`` ranks. The limit is planned as a per-partition top-n before one
-    small merge, so only ``n`` rows per partition move."""
-    if n is None or n <= 0:
+    """The first ``n`` ranks; ``0`` or ``None`` keeps every group, a negative ``n`` is
+    refused. The limit is planned as a per-partition top-n before one small merge, so only
+    ``n`` rows per partition move."""
+    if n is not None and n < 0:
+        raise ValueError(f"top_n must be 0, None or positive, not {n}")
+    if not n:
         return rank_counts(counts, group)
     top = counts.orderBy(*_rank_order(group)).limit(n)
     w = Window.orderBy(*_rank_order(group))

@@ -36,6 +36,9 @@ def test_counts_ranks_and_labels(spark, folder):
         [("Norland", 1), (" norland ", 1), ("NORLAND", 1), ("Unknown", 3), ("Sudria", 2), (" ", 1),
          ("Ärland", 1), ("ärland", 1)])
     assert len(lookup.report_top_countries(spark, folder, top_n=3).collect()) == 3
+    assert len(lookup.report_top_countries(spark, folder, top_n=0).collect()) == 10
+    with pytest.raises(ValueError):
+        lookup.report_top_countries(spark, folder, top_n=-1)
 
 
 def test_variants_and_duplicate_codes(spark, folder):
