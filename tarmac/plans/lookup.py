@@ -68,7 +68,7 @@ def lookup_value_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating each report.
+# SQL statements of each report (DuckDB dialect, tables as views under their names).
 COUNT_BY_COUNTRY_SQL = """
 SELECT country, count(*) AS count FROM airport_lookup GROUP BY country
 """

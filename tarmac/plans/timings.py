@@ -102,7 +102,7 @@ def upsert_cost_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("batch_id", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "seconds"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# SQL statements of the results (DuckDB dialect, tables as views under their names).
 DURATION_HISTOGRAM_SQL = """
 WITH r AS (SELECT DISTINCT * FROM batch_timings),
      b(le) AS (VALUES (0.005), (0.01), (0.025), (0.05), (0.075), (0.1), (0.25), (0.5), (0.75),

@@ -145,7 +145,7 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       F.count(F.lit(1)).alias("messages"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# SQL statements of the results (DuckDB dialect, tables as views under their names).
 DEDUPE_LANDED_SQL = """
 SELECT topic, partition, count(*) AS landed, count(DISTINCT "offset") AS messages,
        count(*) - count(DISTINCT "offset") AS copies
