@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.casts import typed_value
-from tarmac.functions.json import json_object_text
 from tarmac.operators import records as R
 from tarmac.operators.upsert import latest_per_key, to_table_rows, upsert
 from tarmac.session import materialize, run_folder
