@@ -81,7 +81,8 @@ class IngestJob:
         return R.check(R.decode(msgs, self.spec), self.spec)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        checked = self.checked(batch, epoch_id).persist()
+        # Persist only what the outputs read: the payload text, not its bytes as well.
+        checked = self.checked(batch, epoch_id).drop("value", "key").persist()
         try:
             self.write_table(checked, epoch_id)
             self.write_quarantine(checked, epoch_id)
