@@ -104,7 +104,10 @@ def hourly_message_volume_batch(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def field_null_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per wire field: payload objects where it is absent, JSON null, '' or the text \\N."""
+    """Per wire field: payload objects where it is absent, JSON null, '' or the text \\N.
+
+    One global aggregate of four conditional counts per field (one partial row per task,
+    no per-field row explosion), unpivoted into one row per field afterwards."""
     feed = TopicFeed(spark, tables_dir)
     wire = feed.spec.wire_names
     from tarmac.functions.json import wire_struct
@@ -112,19 +115,17 @@ def field_null_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = (feed.unique_messages.select(text.alias("t"))
          .select(F.json_object_keys("t").alias("keys"), F.from_json("t", wire_struct(feed.spec)).alias("j"))
          .where(F.col("keys").isNotNull()))
-    items = F.array(*[F.struct(F.lit(n).alias("wire_name"),
-                               F.array_contains("keys", n).alias("present"),
-                               F.col("j").getField(n).alias("v")) for n in wire])
-    per = (m.select(F.explode(items).alias("f"))
-           .groupBy(F.col("f.wire_name").alias("wire_name"))
-           .agg(F.count_if(~F.col("f.present")).alias("absent"),
-                F.count_if(F.col("f.present") & F.col("f.v").isNull()).alias("json_null"),
-                F.count_if(F.col("f.v") == F.lit("")).alias("empty"),
-                F.count_if(F.col("f.v") == F.lit("\\N")).alias("backslash_n")))
-    names = spark.createDataFrame([(n,) for n in wire], "wire_name string")
-    return names.join(per, "wire_name", "left").select(
-        "wire_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                       for c in ["absent", "json_null", "empty", "backslash_n"]])
+    aggs = []
+    for i, n in enumerate(wire):
+        present = F.array_contains("keys", n)
+        v = F.col("j").getField(n)
+        aggs += [F.count_if(~present).alias(f"a{i}"), F.count_if(present & v.isNull()).alias(f"n{i}"),
+                 F.count_if(v == F.lit("")).alias(f"e{i}"), F.count_if(v == F.lit("\\N")).alias(f"b{i}")]
+    totals = m.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(n).alias("wire_name"), F.col(f"a{i}").alias("absent"),
+                              F.col(f"n{i}").alias("json_null"), F.col(f"e{i}").alias("empty"),
+                              F.col(f"b{i}").alias("backslash_n")) for i, n in enumerate(wire)])
+    return totals.select(F.inline(rows))
 
 
 def unknown_json_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
