@@ -58,7 +58,7 @@ class IngestJob:
 
     def __init__(self, spark: SparkSession, spec: RecordSpec, root: str, initial_table: DataFrame,
                  batch_log: DataFrame | None = None, policy: str = REJECT_ROW,
-                 sql_table=None):
+                 sql_table=None, keep_versions: int | None = 2):
         self.spark = spark
         self.spec = spec
         self.root = root.rstrip("/")
@@ -66,8 +66,10 @@ class IngestJob:
         self.batch_log = batch_log
         self.policy = policy
         self.sql_table = sql_table   # optional JdbcLookupTable receiving each batch's merge
-        self.table_store = VersionedTable(spark, f"{self.root}/table")
-        self.gauge_store = VersionedTable(spark, f"{self.root}/gauge")
+        # Old table and gauge versions this job wrote are dropped once newer ones exist; a
+        # replay only ever needs the newest complete version before its batch.
+        self.table_store = VersionedTable(spark, f"{self.root}/table", keep=keep_versions)
+        self.gauge_store = VersionedTable(spark, f"{self.root}/gauge", keep=keep_versions)
         self.quarantine_path = f"{self.root}/quarantine"
         self.audit_path = f"{self.root}/audit"
         self.checkpoint = f"{self.root}/checkpoint"

@@ -24,9 +24,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """``keep``: how many of the versions written by this object to keep; older ones that
+    it wrote itself are removed after each write (None keeps everything). Versions written
+    by other runs are never touched."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version}"
@@ -59,3 +65,9 @@ class VersionedTable:
         if self.complete(version):
             raise FileExistsError(f"version {version} is already complete")
         df.write.mode("overwrite").parquet(self.path(version))
+        self._written.append(version)
+        if self.keep is not None:
+            while len(self._written) > self.keep:
+                old = self._written.pop(0)
+                fs, p = _fs(self.spark, self.path(old))
+                fs.delete(p, True)

@@ -80,3 +80,14 @@ def test_failed_gauge_refresh_keeps_last_labels(spark, folder, tmp_path):
     job.table = lambda: (_ for _ in ()).throw(OSError("table store unreachable"))
     job.refresh_gauge(1)                      # fails; the stream keeps running
     assert rows(job.gauge()) == before
+
+
+def test_old_versions_written_by_the_job_are_dropped(spark, folder, tmp_path):
+    store = VersionedTable(spark, str(tmp_path / "t"), keep=2)
+    other = VersionedTable(spark, str(tmp_path / "t"))
+    base = spark.read.parquet(f"{folder}/airport_lookup.parquet")
+    other.write(0, base)                      # written by someone else: never removed
+    for v in (1, 2, 3, 4):
+        store.write(v, base.limit(v))
+    assert store.versions() == [0, 3, 4]
+    assert store.read().count() == 4
