@@ -2,8 +2,9 @@
 
 ``decode`` adds, per message, the wire texts (``w_<column>``), the typed record columns and
 ``parsed`` (the payload is a JSON object). ``check`` adds the rule outcome per record:
-``rules_ok`` (no typed column NULL, no ``allow_empty = false`` column empty), ``widths_ok``
-and ``errors``, the list of (field, rule) failures in field order. Everything is built from
+``rules_ok`` (no typed column NULL, no ``allow_empty = false`` column empty) and
+``widths_ok``; ``reject_rows`` keeps the failing records with ``errors``, the list of
+(field, rule) failures in field order. Everything is built from
 column expressions, so a micro-batch and a whole table run the same plan.
 """
 
