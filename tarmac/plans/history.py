@@ -99,3 +99,26 @@ def country_ranking_history(spark: SparkSession, tables_dir: str, top_n: int = 2
         "rank", F.row_number().over(Window.partitionBy("batch_id")
                                      .orderBy(F.desc("count"), F.asc_nulls_last(GROUP))))
     return ranked.where(F.col("rank") <= top_n).select("batch_id", F.col("rank").cast("int"), GROUP, "count")
+
+
+def airport_country_flapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports whose country changes and later changes back (A -> B -> A) across batches,
+    a sign of producers competing for one key. Per airport: flaps, the number of batches
+    that set the country back to the value it had two changes before."""
+    feed = TopicFeed(spark, tables_dir)
+    key = feed.spec.key
+    recs = writable_records(feed.checked).withColumn(key, F.col(key).cast("bigint"))
+    per_batch = latest_per_key(recs, ["batch_id", key], ["partition", "offset"], [GROUP])
+    start = read_table(spark, tables_dir, "airport_lookup").select(
+        key, F.lit(-1).cast("bigint").alias("batch_id"), F.col(GROUP))
+    states = per_batch.select(key, "batch_id", GROUP).unionByName(start)
+    w = Window.partitionBy(key).orderBy("batch_id")
+    # Keep only real changes of country (null-safe), then compare with two changes back.
+    changes = (states.withColumn("_prev", F.lag(GROUP).over(w))
+               .withColumn("_first", F.row_number().over(w) == 1)
+               .where(F.col("_first") | ~F.col(GROUP).eqNullSafe(F.col("_prev")))
+               .select(key, "batch_id", GROUP))
+    flaps = (changes.withColumn("_back2", F.lag(GROUP, 2).over(w))
+             .withColumn("_n", F.row_number().over(w))
+             .where((F.col("_n") >= 3) & F.col(GROUP).eqNullSafe(F.col("_back2"))))
+    return flaps.groupBy(key).agg(F.count(F.lit(1)).alias("flaps"))

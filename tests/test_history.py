@@ -32,3 +32,20 @@ def test_country_ranking_history(spark, folder):
     for b, counts in model.history(folder):
         want += [(b,) + t for t in model.rank(counts, 20)]
     assert rows(history.country_ranking_history(spark, folder)) == expect(want)
+
+
+def test_airport_country_flapping(spark, folder):
+    seq = {k: [r["country"]] for k, r in model.lookup(folder).items()}
+    recs = [model.typed(m) for m in model.messages(folder)]
+    last = {}
+    for r in recs:
+        if model.rules_ok(r) and model.widths_ok(r):
+            last[(r["batch_id"], r["airport_id"])] = model.table_row(r)["country"]
+    for (b, k), c in sorted(last.items(), key=lambda kv: kv[0][0]):
+        s = seq.setdefault(k, [])
+        if not s or s[-1] != c:
+            s.append(c)
+    want = [(k, sum(1 for i in range(2, len(s)) if s[i] == s[i - 2])) for k, s in seq.items()]
+    got = rows(history.airport_country_flapping(spark, folder))
+    assert got == expect([w for w in want if w[1] > 0])
+    assert got                                   # the tables do hold flapping airports
