@@ -91,3 +91,31 @@ def test_old_versions_written_by_the_job_are_dropped(spark, folder, tmp_path):
         store.write(v, base.limit(v))
     assert store.versions() == [0, 3, 4]
     assert store.read().count() == 4
+
+
+def test_several_micro_batches_chain_versions(spark, folder, tmp_path):
+    """The topic arrives as three files in batch order, one file per trigger."""
+    from tarmac.sources.topic import ENVELOPE, attach_batches, topic_stream
+    feed = TopicFeed(spark, folder)
+    placed = attach_batches(feed.landed, feed.batch_log)
+    ids = sorted(r.batch_id for r in feed.batch_log.select("batch_id").distinct().collect())
+    cuts = [ids[len(ids) // 3], ids[2 * len(ids) // 3]]
+    source = str(tmp_path / "source")
+    envelope = [f.name for f in ENVELOPE.fields]
+    for lo, hi in [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]:
+        part = placed
+        if lo is not None:
+            part = part.where(F.col("batch_id") >= lo)
+        if hi is not None:
+            part = part.where(F.col("batch_id") < hi)
+        part.select(*envelope).coalesce(1).write.mode("append").parquet(source)
+    job = IngestJob(spark, feed.spec, str(tmp_path / "job"),
+                    spark.read.parquet(f"{folder}/airport_lookup.parquet"), batch_log=feed.batch_log)
+    q = job.start(topic_stream(spark, source, max_files_per_trigger=1))
+    q.awaitTermination()
+    assert q.exception() is None
+    assert len(job.table_store.versions()) <= 2 and job.table_store.latest() == 2
+    same(job.table(), ingest.ingest_topic_batch(spark, folder))
+    same(job.gauge(), ingest.refresh_country_gauge_batch(spark, folder))
+    assert job.audit().select("batch_id").distinct().count() == \
+        timings.stage_counts(spark, folder).where("messages > 0").count()
