@@ -21,7 +21,10 @@ def row(k, name, country, lat=1.5):
 
 
 @pytest.fixture
-def sql(spark):
+def sql(spark, tmp_path_factory):
+    # The embedded database writes its log where this property points, not into the cwd.
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.file", str(tmp_path_factory.getbasetemp() / "derby.log"))
     url = f"jdbc:derby:memory:lookup_{uuid.uuid4().hex};create=true"
     return JdbcLookupTable(spark, url, "airports_lookup", RecordSpec.airports(), DERBY)
 
