@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for everything jobs keep between stages: ``spark.checkpoint.dir``,
+    or a folder under the session's warehouse when that setting is empty.
 
-    Stateful jobs (stream checkpoints, versioned tables, quarantines, audit tables) keep
-    their files under it, so they survive the loss of any executor or of the driver host.
+    Both are shared by the cluster, so what lies there survives the loss of any executor.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set: stateful jobs need a shared folder "
-                           "for their checkpoints and tables")
-    return path.rstrip("/")
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir')}/state").rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -36,15 +34,30 @@ def local_session(app: str = "tarmac", cores: int = 8, shuffle_partitions: int =
             .getOrCreate())
 
 
-def materialize(df):
-    """Compute a DataFrame once for several consumers and cut its lineage.
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write a DataFrame once under the state root and read it back.
 
-    With a checkpoint folder set, the rows are written there (``checkpoint()``), so later
-    stages read them back even after executors are lost; otherwise they are persisted,
-    and lost blocks are recomputed from the lineage."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df.persist()
+    Several consumers then share one computation, later stages read the files even after
+    executors are lost, and the planner knows the true size of the table, so a small one is
+    broadcast without a hint."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once for several consumers and cut its lineage."""
+    return saved(df, "intermediate")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """SQL settings that hold inside the ``with`` block only."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
