@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Long texts make Arrow batches of a fixed number of rows very large, so bytes bound them.
+BATCH_BYTES = "4m"
+
 Function = Callable[[list[str]], list[tuple]]
 
 
@@ -16,7 +20,9 @@ def text_column(make: Callable[[], Function], schema: str) -> Callable:
 
     ``make()`` runs once per task and returns the function that maps a list of texts to one
     tuple per text. NULL texts count as empty. The column goes anywhere a built-in one does,
-    so a filter on it needs no join back to the documents."""
+    so a filter on it needs no join back to the documents. The session's Arrow batches are held
+    to a few megabytes from here on."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     names = StructType.fromDDL(schema).names
 
     @F.pandas_udf(schema)
