@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tarmac.llm.bpe import SEPARATOR, BatchBpe
+from tarmac.llm.bpe import BatchBpe
 from tarmac.llm.texts import text_column
 from tarmac.session import saved
 from tarmac.sources.tables import read_table
 
 #: What the vocabulary's own splitter keeps of a text, after normalisation.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Characters on which Python and the vocabulary's splitter disagree about white space, and
-#: what the encoder reserves.
-UNUSUAL = re.compile(r"[\0\x1c-\x1f]|<\|(?:start|end)oftext\|>")
+#: Characters that are white space for Python and symbols for the vocabulary's splitter.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: What the batch encoder reserves, and the strings of special tokens.
+UNUSUAL = re.compile(r"\0|<\|(?:start|end)oftext\|>")
 
 
 class WordEncoder:
@@ -75,7 +76,7 @@ class WordEncoder:
                 self._learn(new)
             for text, runs in zip(texts[start:], split):
                 found = list(map(self.known.__getitem__, runs))
-                if None in found:
+                if None in found or any(c in text for c in SEPARATORS):
                     yield np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
                 else:
                     yield b"".join(found)
