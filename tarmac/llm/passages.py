@@ -111,8 +111,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             return words.windows(starts, least), starts
 
         compared = saved(_per_text(texts.join(unsettled, "doc_id"), windows, "window long, start long"), "passages")
-        shared = (compared.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                  .where("first_doc_id != last").drop("last"))
+        shared = saved(compared.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                       .where("first_doc_id != last").drop("last"), "passages")  # a table of its own, so that the join can split hot windows
         found = saved(matched.where("agreed").select("doc_id", "start", "n", "first_doc_id")
                       .union(compared.join(shared, "window").select("doc_id", "start", F.lit(1).cast("long"), "first_doc_id")), "passages")
     return _joined(found.select("doc_id", "start", (F.col("start") + F.col("n") - 1 + least).alias("end"), "first_doc_id"))
