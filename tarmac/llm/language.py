@@ -70,9 +70,13 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = 1000, size: in
     """Profiles from ``(id, text, lang)`` rows with a language. At most ``texts_per_language``
     whole texts of each language are counted, chosen by a hash of the id; counting runs on the
     executors, and only the ranked n-grams come to the driver."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = saved(labelled.where("lang is not null").select("id", "lang").withColumn("turn", F.row_number().over(by_hash))
-                   .where(F.col("turn") <= texts_per_language).select("id").distinct(), "language")
+    by_hash = [F.xxhash64("id"), F.col("id")]
+    in_part = Window.partitionBy("lang", F.pmod(F.crc32(F.col("id").cast("string").cast("binary")), F.lit(64))).orderBy(*by_hash)
+    overall = Window.partitionBy("lang").orderBy(*by_hash)
+    chosen = labelled.where("lang is not null").select("id", "lang")
+    for among in (in_part, overall):  # the first turn leaves few rows of a language for the second
+        chosen = chosen.withColumn("turn", F.row_number().over(among)).where(F.col("turn") <= texts_per_language).drop("turn")
+    chosen = saved(chosen.select("id").distinct(), "language")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
