@@ -17,6 +17,7 @@ from bisect import insort
 from functools import lru_cache
 from heapq import nsmallest
 from math import inf
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +42,7 @@ class PieceLattice:
     A model trained by merges ranks segmentations by its scores here, which prefer few and early
     merged pieces; its own encoder replays the merges and may cut a word differently."""
 
-    def __init__(self, model: bytes, remembered: int = 300_000) -> None:
+    def __init__(self, model: bytes, remembered: int = 1_000_000) -> None:
         self.model = SentencePieceProcessor(model_proto=model)
         usual = [i for i in range(self.model.get_piece_size())
                  if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i) or self.model.is_byte(i))]
@@ -99,43 +100,39 @@ class PieceLattice:
             found.append((-priority, ids))
         return found
 
-    def learn(self, words: set[str], n: int) -> None:
+    def _learn(self, words: set[str]) -> None:
+        """Remember each word's best ids, their score and the loss of its second best."""
         if len(self.known) + len(words) > self.remembered:
             self.known = {}
         for w in words - self.known.keys():
-            found = self.word(w, n)
-            score, ids = found[0]
-            others = [(score - s, raw) for s, raw in found[1:]]
-            self.known[w] = ids, score, others[0][0] if others else inf, others
+            (score, ids), *second = self.word(w, 2)
+            self.known[w] = ids, score, score - second[0][0] if second else inf
 
     def encode(self, texts: list[str], n: int = 1) -> list[list[Segmentation]]:
-        """Per text its ``n`` best segmentations as ``(score, ids)``. An empty text has one, without ids."""
+        """Per text its ``n`` best segmentations as ``(score, ids)``. An empty text has one,
+        without ids."""
         results = []
         for start in range(0, len(texts), 256):
             split = [WORD.findall(self.model.normalize(t)) for t in texts[start:start + 256]]
-            words = set().union(*split)
-            if words - self.known.keys():
-                if len(self.known) + len(words) > self.remembered:
-                    self.known = {}
-                self.learn(words, n)
-            results += [self._text(list(map(self.known.__getitem__, words)), n) for words in split]
+            self._learn(set().union(*split))
+            results += [self._text(words, n) for words in split]
         return results
 
-    @staticmethod
-    def _text(words: list[tuple], n: int) -> list[Segmentation]:
+    def _text(self, words: list[str], n: int) -> list[Segmentation]:
         """Only the ``n - 1`` words whose second best costs least can differ from their best."""
-        ids = [w[0] for w in words]
-        score = sum(w[1] for w in words)
+        ids, scores, losses = zip(*map(self.known.__getitem__, words)) if words else ((), (), ())
+        score = sum(scores)
         changes: list[tuple[float, tuple]] = [(0.0, ())]
-        for gap, at in nsmallest(n - 1, ((w[2], i) for i, w in enumerate(words))) if n > 1 else ():
-            options = [(0.0, ()), *((loss, ((at, raw),)) for loss, raw in words[at][3])]
-            changes = nsmallest(n, ((a + b, x + y) for a, x in changes for b, y in options), key=lambda c: c[0])
+        for at in nsmallest(n - 1, range(len(words)), key=losses.__getitem__) if n > 1 else ():
+            (own, _), *others = self.word(words[at], n)
+            options = [(0.0, ()), *((own - other, ((at, raw),)) for other, raw in others)]
+            changes = nsmallest(n, ((a + b, x + y) for a, x in changes for b, y in options), key=itemgetter(0))
         found = []
         for loss, change in changes:
-            own = ids.copy() if change else ids
+            changed = list(ids)
             for at, raw in change:
-                own[at] = raw
-            found.append((score - loss, b"".join(own)))
+                changed[at] = raw
+            found.append((score - loss, b"".join(changed)))
         return found
 
     def decode(self, ids: bytes) -> str:
