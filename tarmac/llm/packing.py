@@ -43,7 +43,7 @@ class WordEncoder:
     No token crosses white space, so each distinct run of other characters is encoded once and
     remembered, for at most ``remembered`` runs."""
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000) -> None:
+    def __init__(self, vocabulary: str, remembered: int = 250_000) -> None:
         self.library = Tokenizer.from_str(vocabulary)
         self.bpe = BatchBpe(vocabulary)
         self.remembered, self.known = remembered, {}
@@ -194,7 +194,7 @@ def pack_sequences(items: DataFrame, capacity: int = 4096, slack: int = 4, hande
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096) -> DataFrame:
     """The pieces of all documents, each with its place in a training sequence."""
-    return pack_sequences(tokenized_pieces(docs, vocabulary, capacity), capacity)
+    return pack_sequences(saved(tokenized_pieces(docs, vocabulary, capacity), "pieces"), capacity)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
