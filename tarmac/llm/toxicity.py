@@ -82,6 +82,8 @@ class FactorizationMachine:
         return self
 
     def score(self, found: list[int]) -> float:
+        if self.bias == -np.inf:
+            return 0.0
         at = [self.index[s] for s in found if s in self.index]
         vectors = self.vectors[at]
         pairs = ((vectors.sum(axis=0) ** 2).sum() - (vectors ** 2).sum()) / 2
