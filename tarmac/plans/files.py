@@ -16,6 +16,7 @@ from tarmac.spec import RecordSpec, wire_column
 
 FILE_ORDER = ["path", "member", "row_no"]
 RECORD_CAP = 10_000
+PARTITIONS = 12
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +61,10 @@ def file_messages(records: DataFrame, spec: RecordSpec) -> DataFrame:
     has_key = F.array_contains(F.col("header"), key_wire)
     key_text = F.when(~has_key, F.lit("unknown")).otherwise(
         F.coalesce(landing.field_by_name(key_wire), F.lit("None")))
-    padded = F.transform(F.col("header"), lambda _, i: F.try_element_at(F.col("fields"), i + 1))
-    value = F.to_json(F.map_from_arrays(F.col("header"), padded))
+    named = F.transform(F.col("header"), lambda n, i: F.struct(n.alias("name"), F.try_element_at(F.col("fields"), i + 1).alias("text")))
+    # Of columns with the same name the last one counts.
+    last = F.filter(named, lambda e, i: ~F.array_contains(F.slice(F.col("header"), i + 2, F.size("header")), e["name"]))
+    value = F.to_json(F.map_from_entries(last))
     return records.select(*FILE_ORDER, F.encode(key_text, "UTF-8").alias("key"),
                           F.encode(value, "UTF-8").alias("value"))
 
@@ -83,9 +86,13 @@ def publish_landing_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     schema = "path string, member string, row_no int, key binary, value binary"
     if read == 0:
         return spark.createDataFrame([], schema)
+    recs = recs.orderBy(F.asc("path"), F.asc_nulls_first("member"), F.asc("row_no"))
     if cap is not None:
-        recs = recs.orderBy(F.asc("path"), F.asc_nulls_first("member"), F.asc("row_no")).limit(cap)
-    msgs = file_messages(recs, spec).withColumn("topic", F.lit(topic))
+        recs = recs.limit(cap)
+    # The key decides the partition; offsets rise in file order, with gaps.
+    msgs = file_messages(recs, spec).select(
+        "*", F.lit(topic).alias("topic"), (F.crc32("key") % PARTITIONS).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     msgs.write.mode("errorifexists").parquet(f"{target}/messages")
     published = spark.read.parquet(f"{target}/messages")
     sent = published.count()
@@ -101,21 +108,6 @@ def write_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> N
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
 
 
-def publish_with_acknowledgements(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                  cap: int | None = RECORD_CAP) -> DataFrame:
-    """Publish the landed records and count the messages enqueued against those the sink
-    acknowledged. A Spark write commits all of its tasks or fails, so a message counts as
-    acknowledged once the job that wrote it has committed; the per-message wait of the
-    producer client becomes the job's commit."""
-    target = out_dir or run_folder(spark, "published")
-    published = publish_landing_files(spark, tables_dir, out_dir=target, cap=cap)
-    acknowledged = published.count()
-    counts = (spark.read.parquet(f"{target}/counts") if acknowledged
-              else spark.createDataFrame([(0, 0, 0)], "read bigint, capped bigint, sent bigint"))
-    return counts.select(F.col("capped").alias("enqueued"), F.lit(acknowledged).cast("bigint")
-                         .alias("acknowledged"))
-
-
 def typed_file_records(records: DataFrame, spec: RecordSpec) -> DataFrame:
     """File records typed like message payloads, the wire texts taken by header name."""
     wire = [landing.field_by_name(r.wire_name).alias(R.wire_col(r.column_name)) for r in spec.typed]

@@ -126,7 +126,7 @@ def lookup_keys_without_messages(spark: SparkSession, tables_dir: str) -> DataFr
     """Lookup-table airports that no writable record in the topic names."""
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    named = feed.valid.select(F.col(key).cast("bigint").alias(key))
+    named = feed.valid.select(F.col(key).cast("bigint").alias(key)).distinct()  # one row per key and task, however hot the key
     return read_table(spark, tables_dir, "airport_lookup").select(key).join(named, key, "left_anti")
 
 

@@ -3,7 +3,8 @@ Spark's ``binaryFile`` source.
 
 A file is a ZIP archive when its content starts with the ZIP signature, whatever its
 name; its members whose names end in ``.csv`` (any case) are read in member-name order.
-Any other non-empty file is read as one CSV. CSV rules: UTF-8 (a leading byte-order mark
+Any other non-empty file is read as one CSV. A damaged archive has no records and is
+reported as unreadable in the inventory. CSV rules: UTF-8 (a leading byte-order mark
 dropped, undecodable bytes replaced), a header first, quoted fields with doubled quotes,
 commas and line breaks, LF or CRLF line ends, blank lines skipped, nothing trimmed.
 
@@ -18,6 +19,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -59,8 +61,17 @@ def csv_members(content: bytes) -> Iterator[tuple[str | None, bytes]]:
             yield name, archive.read(name)
 
 
+def readable_members(content: bytes) -> list[tuple[str | None, bytes]] | None:
+    """The CSVs of a file; None for a damaged archive, none of which is read."""
+    try:
+        return list(csv_members(content))
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+        return None
+
+
 def csv_rows(data: bytes) -> tuple[list[str] | None, Iterator[list[str]]]:
     """Header and records of one CSV; blank lines are not records."""
+    csv.field_size_limit(sys.maxsize)
     text = data.decode("utf-8-sig", errors="replace")
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
@@ -82,7 +93,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         for path, content in zip(paths, contents):
-            for member, data in csv_members(content or b""):
+            for member, data in readable_members(content or b"") or ():
                 header, rows = csv_rows(data)
                 if header is None:
                     continue
@@ -106,7 +117,8 @@ def _inventory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in zip(paths, contents):
             content = content or b""
             members = records = malformed = 0
-            for _, data in csv_members(content):
+            readable = readable_members(content)
+            for _, data in readable or ():
                 members += 1
                 header, rows = csv_rows(data)
                 width = len(header or [])
@@ -114,7 +126,7 @@ def _inventory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     records += 1
                     malformed += len(row) != width
             out["path"].append(path)
-            out["kind"].append(file_kind(content))
+            out["kind"].append("unreadable" if readable is None else file_kind(content))
             out["csv_members"].append(members)
             out["records"].append(records)
             out["malformed"].append(malformed)

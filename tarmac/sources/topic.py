@@ -48,17 +48,22 @@ def stream_path(table_file: str) -> str:
     return f"{head}/{name[:-1]}[{name[-1]}]" if name else table_file
 
 
-def _bucket_width(ranges: DataFrame) -> int:
-    """Bucket width for the range join: a power of two near the median length of non-empty
-    ranges. Each range then spans about two buckets and each message meets about two
-    candidate ranges; the median keeps one huge backfill range from widening the buckets
-    for all the small ones. One scalar query over the batch log."""
-    row = ranges.agg(F.percentile_approx(F.col("end_offset") - F.col("start_offset"), 0.5)
-                     .alias("m")).first()
-    if not row or row.m is None:
-        return 1
-    median = max(1, int(row.m))
-    return 1 << (median.bit_length() - 1)
+#: A range is listed under at most so many buckets; longer ones get wider buckets of their own.
+MOST_BUCKETS = 1024
+
+
+def _range_groups(ranges: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The ranges in groups of similar length, each with its bucket width: a power of two near
+    the group's median length, so that a range spans about two buckets. One scalar query over
+    the batch log per group; a log with a single usual size has one group."""
+    length, groups = F.col("end_offset") - F.col("start_offset"), []
+    while True:
+        row = ranges.agg(F.percentile_approx(length, 0.5).alias("median"), F.max(length).alias("longest")).first()
+        width = 1 << (max(1, int(row.median or 1)).bit_length() - 1)
+        if (row.longest or 0) <= MOST_BUCKETS * width:
+            return [*groups, (ranges, width)]
+        groups.append((ranges.where(length <= MOST_BUCKETS * width), width))
+        ranges = ranges.where(length > MOST_BUCKETS * width)
 
 
 def attach_batches(messages: DataFrame, batch_log: DataFrame, how: str = "left",
@@ -67,25 +72,31 @@ def attach_batches(messages: DataFrame, batch_log: DataFrame, how: str = "left",
     message's offset in its topic and partition.
 
     A range join written as an equi-join: offsets are cut into buckets of a width adapted
-    to the range sizes (the median range length), each range is listed under the buckets it touches, and the join on
+    to the range sizes, each range is listed under the buckets it touches, and the join on
     (topic, partition, bucket) only compares a message with the few ranges of its bucket.
     A hot partition is split by offset buckets, so no task holds a whole partition.
     """
     ranges = (batch_log.where(F.col("end_offset") > F.col("start_offset"))
               .select("batch_id", "topic", "partition", "start_offset", "end_offset"))
-    width = _bucket_width(ranges)
-    w = F.lit(width).cast("long")
-    spans = ranges.select(
-        F.col("batch_id"), F.col("topic").alias("_b_topic"), F.col("partition").alias("_b_partition"),
-        F.col("start_offset"), F.col("end_offset"),
-        F.explode(F.sequence(F.floor(F.col("start_offset") / w),
-                             F.floor((F.col("end_offset") - 1) / w))).alias("_b_bucket"))
-    m = messages.withColumn("_m_bucket", F.floor(F.col("offset") / w))
-    cond = ((m["topic"] == spans["_b_topic"]) & (m["partition"] == spans["_b_partition"])
-            & (m["_m_bucket"] == spans["_b_bucket"])
-            & (m["offset"] >= spans["start_offset"]) & (m["offset"] < spans["end_offset"]))
-    joined = m.join(spans, cond, how)
-    joined = joined.drop("_b_topic", "_b_partition", "_b_bucket", "start_offset", "end_offset")
+    groups = _range_groups(ranges)
+    joined = messages
+    for i, (group, width) in reversed(list(enumerate(groups))):
+        w = F.lit(width).cast("long")
+        spans = group.select(
+            F.col("batch_id").alias(f"_b_{i}"), F.col("topic").alias("_b_topic"), F.col("partition").alias("_b_partition"),
+            F.col("start_offset"), F.col("end_offset"),
+            F.explode(F.sequence(F.floor(F.col("start_offset") / w),
+                                 F.floor((F.col("end_offset") - 1) / w))).alias("_b_bucket"))
+        m = joined.withColumn("_m_bucket", F.floor(F.col("offset") / w))
+        cond = ((m["topic"] == spans["_b_topic"]) & (m["partition"] == spans["_b_partition"])
+                & (m["_m_bucket"] == spans["_b_bucket"])
+                & (m["offset"] >= spans["start_offset"]) & (m["offset"] < spans["end_offset"]))
+        joined = (m.join(spans, cond, how if len(groups) == 1 else "left")
+                  .drop("_b_topic", "_b_partition", "_b_bucket", "start_offset", "end_offset"))
+    found = [f"_b_{i}" for i in range(len(groups))]
+    joined = joined.withColumn("batch_id", F.coalesce(*found)).drop(*found)
+    if how == "inner" and len(groups) > 1:
+        joined = joined.where("batch_id is not null")
     return joined if keep_bucket else joined.drop("_m_bucket")
 
 

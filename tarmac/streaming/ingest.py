@@ -58,7 +58,7 @@ class IngestJob:
 
     def __init__(self, spark: SparkSession, spec: RecordSpec, root: str, initial_table: DataFrame,
                  batch_log: DataFrame | None = None, policy: str = REJECT_ROW,
-                 sql_table=None, keep_versions: int | None = 2):
+                 sql_table=None, keep_versions: int | None = None):
         self.spark = spark
         self.spec = spec
         self.root = root.rstrip("/")
@@ -66,8 +66,8 @@ class IngestJob:
         self.batch_log = batch_log
         self.policy = policy
         self.sql_table = sql_table   # optional JdbcLookupTable receiving each batch's merge
-        # Old table and gauge versions this job wrote are dropped once newer ones exist; a
-        # replay only ever needs the newest complete version before its batch.
+        # With keep_versions, old table and gauge versions this job wrote are dropped once newer
+        # ones exist. That takes the files from under DataFrames still reading an old version.
         self.table_store = VersionedTable(spark, f"{self.root}/table", keep=keep_versions)
         self.gauge_store = VersionedTable(spark, f"{self.root}/gauge", keep=keep_versions)
         self.quarantine_path = f"{self.root}/quarantine"
@@ -77,7 +77,10 @@ class IngestJob:
     # -- one micro-batch ---------------------------------------------------------------
     def checked(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         if self.batch_log is not None:
-            msgs = batched_messages(batch, self.batch_log, how="inner")
+            # Messages that the log does not cover yet follow all logged batches.
+            next_id = (self.batch_log.agg(F.max("batch_id")).first()[0] or 0) + 1
+            msgs = batched_messages(batch, self.batch_log).withColumn(
+                "batch_id", F.coalesce("batch_id", F.lit(next_id + epoch_id).cast("bigint")))
         else:
             msgs = message_copies(batch).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
         return R.check(R.decode(msgs, self.spec), self.spec)

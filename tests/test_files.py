@@ -89,7 +89,7 @@ def test_landed_tables_round_trip(spark, data_root, scale):
             assert value[name] == (r.fields[i] if i < len(r.fields) else None)
 
 
-def test_publish_counts_and_acknowledgements(spark, data_root, tmp_path):
+def test_publish_counts_and_topic_columns(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     out = str(tmp_path / "pub")
     pub = files.publish_landing_files(spark, folder, out_dir=out, cap=100)
@@ -97,5 +97,7 @@ def test_publish_counts_and_acknowledgements(spark, data_root, tmp_path):
     c = spark.read.parquet(f"{out}/counts").first()
     total = landing.landed_records(spark.read.parquet(f"{folder}/landing_files.parquet")).count()
     assert (c.read, c.capped, c.sent) == (total, 100, 100)
-    ack = files.publish_with_acknowledgements(spark, folder, out_dir=str(tmp_path / "ack")).first()
-    assert ack.enqueued == ack.acknowledged == min(total, files.RECORD_CAP)
+    sent = spark.read.parquet(f"{out}/messages")
+    assert {"key", "value", "topic", "partition", "offset", "timestamp", "timestampType"} <= set(sent.columns)
+    assert sent.select("topic", "partition", "offset").distinct().count() == 100
+    assert sent.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").isEmpty()

@@ -110,7 +110,7 @@ def test_several_micro_batches_chain_versions(spark, folder, tmp_path):
             part = part.where(F.col("batch_id") < hi)
         part.select(*envelope).coalesce(1).write.mode("append").parquet(source)
     job = IngestJob(spark, feed.spec, str(tmp_path / "job"),
-                    spark.read.parquet(f"{folder}/airport_lookup.parquet"), batch_log=feed.batch_log)
+                    spark.read.parquet(f"{folder}/airport_lookup.parquet"), batch_log=feed.batch_log, keep_versions=2)
     q = job.start(topic_stream(spark, source, max_files_per_trigger=1))
     q.awaitTermination()
     assert q.exception() is None
