@@ -59,54 +59,57 @@ class PieceLattice:
         ids = [self.byte_ids[b] for b in character.encode()]
         return b"".join(ids), self.byte_score * len(ids)
 
-    def word(self, word: str, n: int) -> list[Segmentation]:
-        """The ``n`` best segmentations of one word, best first; ties by the search's order.
+    def word(self, word: str, n: int) -> tuple[list[Segmentation], float]:
+        """The ``n`` best segmentations of one word, best first, ties by the search's order, and
+        the score of the next one (minus infinity if there is none).
 
         The heuristic is exact, so an open path's priority is the score of the best segmentation
         it leads to, which its best next piece keeps. The search therefore follows that piece
         at once, and never needs more open paths than segmentations still wanted."""
         get, size = self.pieces.get, len(word)
-        best: list[float] = [0.0]
         edges: list[list] = [[] for _ in range(size + 1)]
+        reached = 0.0
         for start in range(size):
-            reached = best[start]
-            for end in range(start + 1, size + 1):
-                piece = get(word[start:end])
-                if piece:
-                    edges[end].append((reached + piece[1], start, piece))
-                elif end == start + 1:
-                    spelled = self._spelled(word[start])
-                    edges[end].append((reached + spelled[1], start, spelled))
-                if piece is None:  # no longer piece begins like this
-                    break
-            if len(edges[start + 1]) > 1:
-                edges[start + 1].sort(reverse=True)
-            best.append(edges[start + 1][0][0])
+            into = edges[start + 1]
+            piece = get(word[start])
+            known = piece or self._spelled(word[start])
+            into.append((reached + known[1], start, known))
+            if piece is not None:
+                for end in range(start + 2, size + 1):
+                    piece = get(word[start:end])
+                    if piece:
+                        edges[end].append((reached + piece[1], start, piece))
+                    elif piece is None:  # no longer piece begins like this
+                        break
+            if len(into) > 1:
+                into.sort(reverse=True)
+            reached = into[0][0]
         found, order = [], 0
-        paths = [(-best[size], 0, size, 0.0, b"")]
+        paths = [(-reached, 0, size, 0.0, b"")]
         while paths and len(found) < n:
             priority, _, end, behind, ids = paths.pop(0)
-            wanted = n - len(found) - 1
+            wanted = n - len(found)
             while end:
                 into = edges[end]
-                for reached, start, (piece, score) in into[1:]:
-                    if len(paths) >= wanted and (not wanted or -(reached + behind) >= paths[-1][0]):
-                        break
-                    order += 1
-                    insort(paths, (-(reached + behind), order, start, behind + score, piece + ids))
-                    del paths[wanted:]
+                if len(into) > 1:
+                    for reached, start, (piece, score) in into[1:]:
+                        if len(paths) >= wanted and -(reached + behind) >= paths[-1][0]:
+                            break
+                        order += 1
+                        insort(paths, (-(reached + behind), order, start, behind + score, piece + ids))
+                        del paths[wanted:]
                 _, end, (piece, score) = into[0]
                 behind, ids = behind + score, piece + ids
             found.append((-priority, ids))
-        return found
+        return found, -paths[0][0] if paths else -inf
 
     def _learn(self, words: set[str]) -> None:
         """Remember each word's best ids, their score and the loss of its second best."""
         if len(self.known) + len(words) > self.remembered:
             self.known = {}
         for w in words - self.known.keys():
-            (score, ids), *second = self.word(w, 2)
-            self.known[w] = ids, score, score - second[0][0] if second else inf
+            ((score, ids),), second = self.word(w, 1)
+            self.known[w] = ids, score, score - second
 
     def encode(self, texts: list[str], n: int = 1) -> list[list[Segmentation]]:
         """Per text its ``n`` best segmentations as ``(score, ids)``. An empty text has one,
@@ -124,7 +127,7 @@ class PieceLattice:
         score = sum(scores)
         changes: list[tuple[float, tuple]] = [(0.0, ())]
         for at in nsmallest(n - 1, range(len(words)), key=losses.__getitem__) if n > 1 else ():
-            (own, _), *others = self.word(words[at], n)
+            ((own, _), *others), _ = self.word(words[at], n)
             options = [(0.0, ()), *((own - other, ((at, raw),)) for other, raw in others)]
             changes = nsmallest(n, ((a + b, x + y) for a, x in changes for b, y in options), key=itemgetter(0))
         found = []
