@@ -10,8 +10,10 @@ from tarmac.spec import RecordSpec
 
 _CORRUPT = "_corrupt_payload"
 
-# A JSON number token (RFC 8259) following a key.
-_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+# The text up to a bare number, strings skipped whole, and the number (RFC 8259). Each match
+# begins where the last one ended, so digits inside strings are never taken for numbers.
+_BARE_NUMBER = (r'(?s)\G((?:[^"\-0-9]++|-(?![0-9])|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*+[,}\]])")
 
 
 def wire_struct(spec: RecordSpec) -> T.StructType:
@@ -21,42 +23,24 @@ def wire_struct(spec: RecordSpec) -> T.StructType:
 def decode_wire(text: Column, spec: RecordSpec) -> list[list[Column]]:
     """Parse a JSON object against the wire schema, all fields as text.
 
-    Names match exactly (case included) and extra keys are ignored. A string gives its
-    content, null or an absent key NULL, and a number its literal text as written (the
-    JSON parser re-prints numbers, so ``12.50`` is recovered from the raw text). A NULL,
-    empty, truncated or non-object payload gives NULL fields.
+    Names match exactly (case included), extra keys are ignored and of a repeated key the last
+    value counts. A string gives its content, null or an absent key NULL, and a number its
+    literal text as written: the parser would re-print ``12.50``, so bare numbers are quoted
+    first. A NULL, empty, truncated or non-object payload, and an object followed by other
+    text, gives NULL fields.
 
-    Returns two projection steps: the first parses once (``_json``, ``_has_number``), the
-    second derives ``_is_object`` and one column per wire field from them. Keeping
-    them apart stops the optimizer from re-parsing the payload once per field.
+    Returns two projection steps: the first parses once (``_json``), the second derives
+    ``_is_object`` and one column per wire field from it. Keeping them apart stops the
+    optimizer from re-parsing the payload once per field.
     """
-    schema = wire_struct(spec).add(_CORRUPT, T.StringType(), True)
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
-    first = [parsed.alias("_json"),
-             text.rlike(r":\s*-?[0-9]").alias("_has_number")]
-    # A complete JSON object parses with no corrupt-record text; anything else (truncated,
-    # empty, an array or a scalar) is either NULL or carries its text there.
-    is_object = F.col("_json").isNotNull() & F.col("_json").getField(_CORRUPT).isNull()
-    first_fields = [is_object.alias("_is_object")]
-    second = []
-    for name in spec.wire_names:
-        parsed = F.col("_json").getField(name)
-        literal = F.regexp_extract(text, r'"\Q' + name + r'\E"\s*:\s*' + _NUMBER + r"\s*[,}]", 1)
-        # The raw-text scan appears once, inside the branch taken only when the payload
-        # holds a bare number, so it is never hoisted out and run for every message.
-        value = F.when(is_object,
-                       F.when(F.col("_has_number"), F.coalesce(F.nullif(literal, F.lit("")), parsed))
-                       .otherwise(parsed))
-        second.append(value.alias(name))
-    return [first, first_fields + second]
-
-
-def json_keys(text: Column) -> Column:
-    """Top-level key names of a JSON object; NULL when the text is not a complete object."""
-    return F.json_object_keys(text)
-
-
-def json_object_text(columns: dict[str, Column]) -> Column:
-    """Encode named columns as one JSON object, NULL values written as ``null``."""
-    return F.to_json(F.struct(*[c.alias(k) for k, c in columns.items()]),
-                     {"ignoreNullFields": "false"})
+    quoted = F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
+    # The parser ignores what follows a complete value. Inside another object it cannot.
+    schema = (T.StructType().add("payload", wire_struct(spec)).add("end", T.StringType())
+              .add(_CORRUPT, T.StringType()))
+    parsed = F.from_json(F.concat(F.lit('{"payload":'), quoted, F.lit(',"end":"end"}')), schema,
+                         {"columnNameOfCorruptRecord": _CORRUPT})
+    json = F.col("_json")
+    is_object = F.coalesce(json.getField(_CORRUPT).isNull() & json.getField("payload").isNotNull()
+                           & (json.getField("end") == "end"), F.lit(False))
+    fields = [F.when(is_object, json.getField("payload").getField(n)).alias(n) for n in spec.wire_names]
+    return [[parsed.alias("_json")], [is_object.alias("_is_object"), *fields]]

@@ -87,10 +87,6 @@ def check(typed: DataFrame, spec: RecordSpec) -> DataFrame:
             .withColumn("widths_ok", widths_ok(spec)))
 
 
-def record_columns(spec: RecordSpec) -> list[str]:
-    return spec.typed_columns
-
-
 def reject_rows(checked: DataFrame, spec: RecordSpec) -> DataFrame:
     """Messages that fail the record rules or a width, with all their failures."""
     return (checked.where(~(F.col("rules_ok") & F.col("widths_ok")))

@@ -43,9 +43,9 @@ def to_table_rows(records: DataFrame, spec: RecordSpec) -> DataFrame:
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Insert new keys, replace matched rows whole, keep the rest.
 
-    One full outer join on the key: each side is shuffled at most once (the change side is
-    usually already partitioned by the key from its aggregation), and AQE turns it into a
-    broadcast join at run time when one side proves small."""
+    One full outer join on the key, for changes that are costly to compute: they are read once.
+    Each side is shuffled at most once (the change side is usually already partitioned by the
+    key from its aggregation). For stored changes see :func:`replace_rows`."""
     cols = [c for c in target.columns if c != key]
     t = target.alias("_t")
     c = changes.withColumn("_hit", F.lit(True)).alias("_c")
@@ -54,3 +54,10 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return joined.select(
         F.when(hit, F.col(f"_c.{key}")).otherwise(F.col(f"_t.{key}")).alias(key),
         *[F.when(hit, F.col(f"_c.`{x}`")).otherwise(F.col(f"_t.`{x}`")).alias(x) for x in cols])
+
+
+def replace_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The same result as :func:`upsert` for changes that are stored: they are read twice, but
+    where they prove small they are broadcast and the target is not shuffled."""
+    kept = target.join(changes.select(key), key, "left_anti")
+    return kept.select(*target.columns).unionByName(changes.select(*target.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import records as R
 from tarmac.sources.tables import read_spec, read_table
-from tarmac.sources.topic import batched_messages, message_copies
+from tarmac.sources.topic import attach_batches, batched_messages, message_copies
 from tarmac.spec import RecordSpec
 
 
@@ -18,8 +18,12 @@ class TopicFeed:
 
     * ``landed``    the topic as landed, copies included
     * ``messages``  one row per (topic, partition, offset), with ``copies`` and ``batch_id``
-    * ``typed``     messages decoded and typed (wire texts kept as ``w_<column>``)
-    * ``checked``   typed plus ``rules_ok`` and ``widths_ok``
+    * ``arrivals``  landed rows decoded, typed (wire texts kept as ``w_<column>``) and checked
+                    (``rules_ok``, ``widths_ok``), copies included, with ``batch_id``
+    * ``checked``   the same with one row per message and ``copies``
+
+    Payloads are decoded before copies are removed, so that a job shuffles only the columns it
+    uses. The last record per key is the same with copies, so such jobs read ``arrivals``.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, spec: RecordSpec | None = None):
@@ -48,13 +52,25 @@ class TopicFeed:
     def messages(self) -> DataFrame:
         return batched_messages(self.landed, self.batch_log)
 
+    def _arrivals(self, keep_bucket: bool) -> DataFrame:
+        checked = R.check(R.decode(self.landed, self.spec), self.spec)
+        return attach_batches(checked, self.batch_log, keep_bucket=keep_bucket)
+
     @property
-    def typed(self) -> DataFrame:
-        return R.decode(self.messages, self.spec)
+    def arrivals(self) -> DataFrame:
+        return self._arrivals(keep_bucket=False)
 
     @property
     def checked(self) -> DataFrame:
-        return R.check(self.typed, self.spec)
+        arrivals = self._arrivals(keep_bucket=True)
+        ids = ["topic", "partition", "_m_bucket", "offset"]   # as the batch lookup may have dealt the rows
+        return (arrivals.groupBy(*ids)
+                .agg(*[F.any_value(c).alias(c) for c in arrivals.columns if c not in ids], F.count(F.lit(1)).alias("copies"))
+                .drop("_m_bucket"))
+
+    @property
+    def typed(self) -> DataFrame:
+        return self.checked.drop("rules_ok", "widths_ok")
 
     @property
     def valid(self) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import cut_to_width
 from tarmac.operators.upsert import latest_per_key
 from tarmac.plans.feed import TopicFeed
-from tarmac.plans.ingest import writable_records
 from tarmac.session import materialize
 from tarmac.sources.tables import read_table
 
@@ -28,7 +27,7 @@ GROUP = "country"
 def _events(spark: SparkSession, tables_dir: str):
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    recs = (writable_records(feed.checked).withColumn(key, F.col(key).cast("bigint"))
+    recs = (feed.arrivals.where("rules_ok and widths_ok").withColumn(key, F.col(key).cast("bigint"))
             .withColumn(GROUP, cut_to_width(F.col(GROUP), feed.spec.rule(GROUP).max_width)))
     per_batch = latest_per_key(recs, ["batch_id", key], ["partition", "offset"], [GROUP])
     start = read_table(spark, tables_dir, "airport_lookup").select(
@@ -109,7 +108,7 @@ def airport_country_flapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     that set the country back to the value it had two changes before."""
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    recs = (writable_records(feed.checked).withColumn(key, F.col(key).cast("bigint"))
+    recs = (feed.arrivals.where("rules_ok and widths_ok").withColumn(key, F.col(key).cast("bigint"))
             .withColumn(GROUP, cut_to_width(F.col(GROUP), feed.spec.rule(GROUP).max_width)))
     per_batch = latest_per_key(recs, ["batch_id", key], ["partition", "offset"], [GROUP])
     start = read_table(spark, tables_dir, "airport_lookup").select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import reports
 from tarmac.operators.upsert import latest_per_key, to_table_rows, upsert
 from tarmac.plans.feed import TopicFeed
+from tarmac.session import materialize
 from tarmac.sources.tables import read_table
 from tarmac.sources.topic import MESSAGE_ORDER
 from tarmac.spec import RecordSpec
@@ -22,39 +23,45 @@ REJECT_ROW = "reject_row"
 REJECT_BATCH = "reject_batch"
 
 
-def writable_records(checked: DataFrame, policy: str = REJECT_ROW) -> DataFrame:
-    """Records an upsert writes, from checked records. ``reject_row``: each record that
-    passes the rules and fits its widths. ``reject_batch``: records passing the rules, but
-    only from batches where none of them is too wide (one over-wide record discards its
-    batch)."""
-    checked = checked.where("rules_ok")
+def discarded_batches(checked: DataFrame) -> DataFrame:
+    """Batches holding a record that passes the rules but is too wide (one row per batch)."""
+    return checked.where(F.col("rules_ok") & ~F.col("widths_ok")).select("batch_id").distinct()
+
+
+def batch_changes(checked: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:
+    """What some messages may change in the table: the last writable record per key with its
+    place in message order. Copies of a message do no harm. Under ``reject_batch`` there is a
+    row per batch and key, and ``too_wide`` marks those that discard their batch."""
+    # Widen the key before grouping so the aggregate's partitioning is the join's.
+    records = checked.where("rules_ok").withColumn(spec.key, F.col(spec.key).cast(spec.table_type(spec.rule(spec.key))))
+    values = [c for c in spec.typed_columns if c != spec.key]
     if policy == REJECT_ROW:
-        return checked.where("widths_ok")
+        return latest_per_key(records.where("widths_ok"), [spec.key], MESSAGE_ORDER, values)
     if policy != REJECT_BATCH:
         raise ValueError(f"unknown policy {policy!r}")
-    # One row per batch: shuffled by batch id and broadcast by AQE only when it proves small.
-    return checked.join(discarded_batches(checked), "batch_id", "left_anti")
+    return latest_per_key(records.withColumn("too_wide", ~F.col("widths_ok")), ["batch_id", spec.key],
+                          ["too_wide", "partition", "offset"], values)
 
 
-def discarded_batches(checked: DataFrame) -> DataFrame:
-    """Batches holding a record that passes the rules but is too wide (one row per batch)."""
-    return checked.where(F.col("rules_ok") & ~F.col("widths_ok")).select("batch_id").distinct()
+def merged_changes(changes: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:
+    """The last record per key of several sets of changes, whatever order they were made in."""
+    if policy == REJECT_BATCH:
+        changes = changes.join(changes.where("too_wide").select("batch_id").distinct(), "batch_id", "left_anti")
+    return latest_per_key(changes, [spec.key], MESSAGE_ORDER, [c for c in spec.typed_columns if c != spec.key])
 
 
 def table_changes(checked: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:
     """Per key, the last writable record in message order, aligned to the table."""
-    key_type = spec.table_type(spec.rule(spec.key))
-    # Widen the key before grouping so the aggregate's partitioning is the join's.
-    records = writable_records(checked, policy).withColumn(spec.key, F.col(spec.key).cast(key_type))
-    last = latest_per_key(records, [spec.key], MESSAGE_ORDER,
-                          [c for c in spec.typed_columns if c != spec.key])
-    return to_table_rows(last, spec)
+    changes = batch_changes(checked, spec, policy)
+    if policy == REJECT_BATCH:  # read twice, but decoded once
+        changes = merged_changes(materialize(changes), spec, policy)
+    return to_table_rows(changes, spec)
 
 
 def ingested_table(spark: SparkSession, tables_dir: str, policy: str = REJECT_ROW,
                    start_empty: bool = False) -> DataFrame:
     feed = TopicFeed(spark, tables_dir)
-    changes = table_changes(feed.checked, feed.spec, policy)
+    changes = table_changes(feed.arrivals, feed.spec, policy)
     if start_empty:
         return changes
     start = read_table(spark, tables_dir, "airport_lookup").select(*feed.spec.table_columns)
@@ -87,7 +94,7 @@ def country_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
     before = read_table(spark, tables_dir, "airport_lookup").select(key, F.col("country").alias("old_country"))
-    changes = table_changes(feed.checked, feed.spec).select(key, F.col("country").alias("new_country"))
+    changes = table_changes(feed.arrivals, feed.spec).select(key, F.col("country").alias("new_country"))
     moved = before.join(changes, key).where(~F.col("old_country").eqNullSafe(F.col("new_country")))
     return moved.groupBy("old_country", "new_country").agg(F.count(F.lit(1)).alias("moves"))
 
@@ -105,7 +112,7 @@ def lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = feed.spec
     key = spec.key
     before = read_table(spark, tables_dir, "airport_lookup").select(*spec.table_columns)
-    changes = table_changes(feed.checked, feed.spec)
+    changes = table_changes(feed.arrivals, feed.spec)
     # Only keys with a new record can change; the others are unchanged by definition.
     b = before.alias("b")
     c = changes.alias("c")
@@ -126,7 +133,7 @@ def lookup_keys_without_messages(spark: SparkSession, tables_dir: str) -> DataFr
     """Lookup-table airports that no writable record in the topic names."""
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    named = feed.valid.select(F.col(key).cast("bigint").alias(key)).distinct()  # one row per key and task, however hot the key
+    named = feed.arrivals.where("rules_ok and widths_ok").select(F.col(key).cast("bigint").alias(key)).distinct()  # one row per key and task, however hot the key
     return read_table(spark, tables_dir, "airport_lookup").select(key).join(named, key, "left_anti")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.feed import TopicFeed
 from tarmac.sources.tables import read_table
+from tarmac.spec import RecordSpec
 
 # Default histogram buckets of the metrics client (seconds), then +Inf.
 DEFAULT_BUCKETS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0,
@@ -54,27 +55,33 @@ def batch_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("batch_id", "attempts", "failed_attempts", "last_outcome"))
 
 
+STAGES = ["landed", "messages", "parsed", "valid", "rejected", "airports_written"]
+
+
+def count_stages(messages: DataFrame) -> DataFrame:
+    """Per batch: landed rows, distinct messages, parsed, valid and rejected ones and airports
+    written, from one row per message with ``copies``, ``parsed`` and ``written``, the key that
+    a writable record names."""
+    per_key = messages.groupBy("batch_id", "written").agg(
+        F.sum("copies").alias("landed"), F.count(F.lit(1)).alias("messages"),
+        F.count_if("parsed").alias("parsed"), F.count("written").alias("valid"))
+    per_batch = per_key.groupBy("batch_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in STAGES[:4]], F.count("written").alias("airports_written"))
+    return per_batch.withColumn("rejected", F.col("messages") - F.col("valid")).select("batch_id", *STAGES)
+
+
+def written_key(spec: RecordSpec) -> Column:
+    """The key of a checked record that an upsert may write, else NULL."""
+    return F.when(F.col("rules_ok") & F.col("widths_ok"), F.col(spec.key))
+
+
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per batch of the batch log: landed rows, distinct messages, parsed payloads, valid and
-    rejected records and airports written; batches that read nothing count zeros."""
+    """The counts of every stage per batch of the batch log; batches that read nothing count zeros."""
     feed = TopicFeed(spark, tables_dir)
-    key = feed.spec.key
-    ok = F.col("rules_ok") & F.col("widths_ok")
-    per_key = (feed.checked.where(F.col("batch_id").isNotNull())
-               .groupBy("batch_id", F.when(ok, F.col(key)).alias("_k"))
-               .agg(F.sum("copies").alias("landed"), F.count(F.lit(1)).alias("messages"),
-                    F.count_if("parsed").alias("parsed"), F.count_if(ok).alias("valid")))
-    per_batch = per_key.groupBy("batch_id").agg(
-        F.sum("landed").alias("landed"), F.sum("messages").alias("messages"),
-        F.sum("parsed").alias("parsed"), F.sum("valid").alias("valid"),
-        F.count("_k").alias("airports_written"))
-    batches = feed.batch_log.select("batch_id").distinct()
-    cols = ["landed", "messages", "parsed", "valid"]
-    out = batches.join(per_batch, "batch_id", "left").select(
-        "batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols],
-        F.coalesce(F.col("airports_written"), F.lit(0)).cast("bigint").alias("airports_written"))
-    return out.select("batch_id", "landed", "messages", "parsed", "valid",
-                      (F.col("messages") - F.col("valid")).alias("rejected"), "airports_written")
+    messages = feed.checked.where(F.col("batch_id").isNotNull())
+    counts = count_stages(messages.select("batch_id", "copies", "parsed", written_key(feed.spec).alias("written")))
+    return (feed.batch_log.select("batch_id").distinct().join(counts, "batch_id", "left")
+            .select("batch_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in STAGES]))
 
 
 def stage_counts_audit(spark: SparkSession, tables_dir: str, audit_dir: str | None = None) -> DataFrame:

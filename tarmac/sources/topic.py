@@ -26,11 +26,10 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 MESSAGE_ORDER = ["batch_id", "partition", "offset"]
 
 
-def distinct_messages(landed: DataFrame) -> DataFrame:
-    """One row per message: landed copies share (topic, partition, offset) and are equal,
-    so any copy stands for the message. One shuffle on the message id; the hash spreads
-    offsets of a hot key or partition evenly."""
-    return landed.dropDuplicates(MESSAGE_ID)
+def one_per_message(landed: DataFrame) -> DataFrame:
+    """Landed rows of any columns without copies of a message. The columns come out as new ones,
+    unlike those of ``dropDuplicates``, which ``exceptAll`` on the result cannot resolve."""
+    return landed.groupBy(*MESSAGE_ID).agg(*[F.any_value(c).alias(c) for c in landed.columns if c not in MESSAGE_ID])
 
 
 def message_copies(landed: DataFrame) -> DataFrame:
@@ -116,14 +115,6 @@ def batched_messages(landed: DataFrame, batch_log: DataFrame, how: str = "left")
             .drop("_m_bucket"))
 
 
-def read_messages(spark: SparkSession, topic_path: str, batch_log_path: str | None = None) -> DataFrame:
-    """Distinct messages of a landed topic, with ``batch_id`` when a batch log is given."""
-    msgs = distinct_messages(spark.read.parquet(topic_path))
-    if batch_log_path is None:
-        return msgs
-    return attach_batches(msgs, spark.read.parquet(batch_log_path))
-
-
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic folder (parquet with the Kafka columns) read as a stream."""
     reader = spark.readStream.schema(ENVELOPE)

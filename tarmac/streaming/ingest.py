@@ -1,14 +1,14 @@
 """The ingest stream: messages -> typed, validated records -> upserted lookup table.
 
 Each micro-batch is processed once as a DataFrame, persisted so that all its outputs see
-the same rows:
-
-* the lookup table: a new version with the batch's last writable record per key upserted
-  (skipped when a replay finds that version already complete);
-* the quarantine: rejected records with batch id, payload, position and reasons, written
-  to the folder of their micro-batch and overwritten on replay, so a replay replaces,
-  never adds;
-* the audit table: per-batch stage counts in the micro-batch's folder, replaced on replay;
+the same rows. What it writes grows with the batch, not with the table:
+
+* changes: the batch's last writable record per key with its place in message order. The
+  table is its starting rows with the last of all changes applied, so it does not matter in
+  which order files arrive or whether a later one repeats messages;
+* the quarantine: rejected records with payload, position and reasons, in a folder per
+  logged batch and micro-batch; a replay replaces its own folders;
+* the audit: one narrow row per landed message, from which the stage counts are taken;
 * the gauge: per-country labelled counts of the table after the batch, written as a new
   version; a failed refresh leaves the last good label set in place.
 
@@ -28,37 +28,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import records as R
 from tarmac.operators import reports
-from tarmac.operators.upsert import upsert
-from tarmac.plans.ingest import REJECT_BATCH, REJECT_ROW, discarded_batches, table_changes
-from tarmac.sources.topic import batched_messages, message_copies
+from tarmac.operators.upsert import replace_rows, to_table_rows
+from tarmac.plans.ingest import REJECT_BATCH, REJECT_ROW, batch_changes, discarded_batches, merged_changes
+from tarmac.plans.timings import count_stages, written_key
+from tarmac.sources.topic import MESSAGE_ID, attach_batches, one_per_message
 from tarmac.spec import RecordSpec
 from tarmac.streaming.store import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def stage_counts_of(checked: DataFrame, key: str) -> DataFrame:
-    """Per batch: landed rows, distinct messages, parsed, valid, rejected, airports written."""
-    ok = F.col("rules_ok") & F.col("widths_ok")
-    per_key = (checked.groupBy("batch_id", F.when(ok, F.col(key)).alias("_k"))
-               .agg(F.sum("copies").alias("landed"), F.count(F.lit(1)).alias("messages"),
-                    F.count_if("parsed").alias("parsed"), F.count_if(ok).alias("valid")))
-    return (per_key.groupBy("batch_id")
-            .agg(F.sum("landed").cast("bigint").alias("landed"),
-                 F.sum("messages").cast("bigint").alias("messages"),
-                 F.sum("parsed").cast("bigint").alias("parsed"),
-                 F.sum("valid").cast("bigint").alias("valid"),
-                 F.count("_k").alias("airports_written"))
-            .select("batch_id", "landed", "messages", "parsed", "valid",
-                    (F.col("messages") - F.col("valid")).alias("rejected"), "airports_written"))
+QUARANTINE = ("topic string, partition int, offset bigint, payload string, "
+              "errors array<struct<field: string, rule: string>>, batch_id bigint, epoch bigint")
+AUDIT = "topic string, partition int, offset bigint, batch_id bigint, parsed boolean, written bigint, epoch bigint"
 
 
 class IngestJob:
-    """Upsert a message stream into a versioned lookup table under ``root``."""
+    """Upsert a message stream into a lookup table whose changes are kept under ``root``.
+
+    Every ``merge_after`` micro-batches their changes are merged into one set. Under
+    ``reject_batch`` they stay apart, as a late record can still discard its batch; records of
+    that batch from earlier micro-batches then leave the table but not for the quarantine."""
 
     def __init__(self, spark: SparkSession, spec: RecordSpec, root: str, initial_table: DataFrame,
                  batch_log: DataFrame | None = None, policy: str = REJECT_ROW,
-                 sql_table=None, keep_versions: int | None = None):
+                 sql_table=None, keep_versions: int | None = None, merge_after: int = 50):
         self.spark = spark
         self.spec = spec
         self.root = root.rstrip("/")
@@ -66,9 +60,11 @@ class IngestJob:
         self.batch_log = batch_log
         self.policy = policy
         self.sql_table = sql_table   # optional JdbcLookupTable receiving each batch's merge
-        # With keep_versions, old table and gauge versions this job wrote are dropped once newer
-        # ones exist. That takes the files from under DataFrames still reading an old version.
-        self.table_store = VersionedTable(spark, f"{self.root}/table", keep=keep_versions)
+        self.merge_after = merge_after
+        # With keep_versions, old merged changes and gauge versions this job wrote are dropped once
+        # newer ones exist. That takes the files from under DataFrames still reading an old version.
+        self.table_store = VersionedTable(spark, f"{self.root}/changes")
+        self.merged_store = VersionedTable(spark, f"{self.root}/merged", keep=keep_versions)
         self.gauge_store = VersionedTable(spark, f"{self.root}/gauge", keep=keep_versions)
         self.quarantine_path = f"{self.root}/quarantine"
         self.audit_path = f"{self.root}/audit"
@@ -76,18 +72,18 @@ class IngestJob:
 
     # -- one micro-batch ---------------------------------------------------------------
     def checked(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        if self.batch_log is not None:
-            # Messages that the log does not cover yet follow all logged batches.
-            next_id = (self.batch_log.agg(F.max("batch_id")).first()[0] or 0) + 1
-            msgs = batched_messages(batch, self.batch_log).withColumn(
-                "batch_id", F.coalesce("batch_id", F.lit(next_id + epoch_id).cast("bigint")))
-        else:
-            msgs = message_copies(batch).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
-        return R.check(R.decode(msgs, self.spec), self.spec)
+        """The batch's landed rows as checked records. Copies of a message stay: removing them
+        here would shuffle every payload, and those in other micro-batches would remain."""
+        records = R.check(R.decode(batch, self.spec), self.spec).drop("key", "value")
+        if self.batch_log is None:
+            return records.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
+        # Messages that the log does not cover yet follow all logged batches.
+        next_id = (self.batch_log.agg(F.max("batch_id")).first()[0] or 0) + 1
+        return attach_batches(records, self.batch_log).withColumn(
+            "batch_id", F.coalesce("batch_id", F.lit(next_id + epoch_id).cast("bigint")))
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        # Persist only what the outputs read: the payload text, not its bytes as well.
-        checked = self.checked(batch, epoch_id).drop("value", "key").persist()
+        checked = self.checked(batch, epoch_id).persist()
         try:
             self.write_table(checked, epoch_id)
             self.write_quarantine(checked, epoch_id)
@@ -97,26 +93,36 @@ class IngestJob:
             checked.unpersist()
 
     def write_table(self, checked: DataFrame, epoch_id: int) -> None:
-        table_done = self.table_store.complete(epoch_id)
-        if table_done and self.sql_table is None:
-            log.info("batch %s: table version already complete, write skipped", epoch_id)
-            return
-        changes = table_changes(checked, self.spec, self.policy).persist()
-        try:
-            if changes.isEmpty():
-                return
-            if self.sql_table is not None:
-                self.sql_table.merge(changes, epoch_id)     # idempotent: same rows, same result
-            if table_done:
-                return
-            base = self.table_store.read(self.table_store.latest(before=epoch_id))
-            base = self.initial_table if base is None else base
-            self.table_store.write(epoch_id, upsert(base, changes, self.spec.key))
-        finally:
-            changes.unpersist()
+        if self.table_store.complete(epoch_id):
+            log.info("batch %s: changes already complete, write skipped", epoch_id)
+        else:
+            changes = batch_changes(checked, self.spec, self.policy).persist()
+            try:
+                if changes.isEmpty():
+                    return
+                self.table_store.write(epoch_id, changes)
+            finally:
+                changes.unpersist()
+        if self.sql_table is not None:   # idempotent: same rows, same result
+            changes = merged_changes(self.table_store.read(epoch_id), self.spec, self.policy)
+            self.sql_table.merge(to_table_rows(changes, self.spec), epoch_id)
+        if self.policy == REJECT_ROW and not self.merged_store.complete(epoch_id):
+            if len(self._change_sets()) > self.merge_after:
+                self.merged_store.write(epoch_id, self.changes())
+
+    def _change_sets(self) -> list[str]:
+        """Folders that together hold all changes: the last merged set and those after it."""
+        merged = self.merged_store.latest()
+        newer = [self.table_store.path(v) for v in self.table_store.versions() if merged is None or v > merged]
+        return newer if merged is None else [self.merged_store.path(merged), *newer]
+
+    def changes(self) -> DataFrame | None:
+        """The last writable record per key of everything ingested so far, with its position."""
+        folders = self._change_sets()
+        return merged_changes(self.spark.read.parquet(*folders), self.spec, self.policy) if folders else None
 
     def write_quarantine(self, checked: DataFrame, epoch_id: int) -> None:
-        """Rejects of the micro-batch into its own folder; a replay overwrites the folder.
+        """Rejects in a folder per logged batch and micro-batch; a replay replaces its own folders.
         Under ``reject_batch`` every record of a discarded batch goes there too, its own
         failures followed by the entry (batch_id, discarded)."""
         rejects = R.reject_rows(checked, self.spec)
@@ -129,13 +135,14 @@ class IngestJob:
                            R.errors(self.spec), F.array(F.struct(F.lit("batch_id").alias("field"),
                                                                  F.lit("discarded").alias("rule")))))
                                    .otherwise(R.errors(self.spec))))
-        rejects = rejects.select("batch_id", "partition", "offset",
-                                 F.col("value_text").alias("payload"), "errors")
-        rejects.write.mode("overwrite").parquet(f"{self.quarantine_path}/epoch={epoch_id}")
+        rejects = rejects.select(*MESSAGE_ID, F.col("value_text").alias("payload"), "errors", "batch_id",
+                                 F.lit(epoch_id).alias("epoch"))
+        (rejects.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "epoch").parquet(self.quarantine_path))
 
     def write_audit(self, checked: DataFrame, epoch_id: int) -> None:
-        """Per-batch stage counts of the micro-batch into its own folder, replaced on replay."""
-        (stage_counts_of(checked, self.spec.key)
+        """What became of each landed message, in the micro-batch's folder, replaced on replay."""
+        (checked.select(*MESSAGE_ID, "batch_id", "parsed", written_key(self.spec).cast("bigint").alias("written"))
          .write.mode("overwrite").parquet(f"{self.audit_path}/epoch={epoch_id}"))
 
     def refresh_gauge(self, epoch_id: int) -> None:
@@ -164,14 +171,19 @@ class IngestJob:
 
     # -- outputs -------------------------------------------------------------------------
     def table(self) -> DataFrame:
-        current = self.table_store.read()
-        return self.initial_table if current is None else current
+        changes = self.changes()
+        return self.initial_table if changes is None else replace_rows(
+            self.initial_table, to_table_rows(changes, self.spec), self.spec.key)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).drop("epoch")
+        """One row per rejected message, however many micro-batches brought copies of it."""
+        return one_per_message(self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)).drop("epoch")
 
     def audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.audit_path).drop("epoch")
+        """Stage counts per batch that the stream has read messages of."""
+        landed = self.spark.read.schema(AUDIT).parquet(self.audit_path)
+        return count_stages(landed.groupBy(*MESSAGE_ID).agg(
+            *[F.min(c).alias(c) for c in ("batch_id", "parsed", "written")], F.count(F.lit(1)).alias("copies")))
 
     def gauge(self) -> DataFrame:
         g = self.gauge_store.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import utf8_text
 from tarmac.session import run_folder
 from tarmac.sources.tables import read_spec, read_table, table_path
-from tarmac.sources.topic import attach_batches, message_copies, stream_path, topic_stream
+from tarmac.sources.topic import MESSAGE_ID, attach_batches, one_per_message, stream_path, topic_stream
 from tarmac.streaming.ingest import IngestJob
 
 
@@ -74,38 +74,35 @@ def read_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     log_ = read_table(spark, tables_dir, "batch_offsets")
 
     def keep(batch: DataFrame, epoch_id: int) -> None:
-        msgs = attach_batches(message_copies(batch), log_)
-        (msgs.select("partition", "offset", "batch_id", "timestamp",
-                     utf8_text(F.col("key")).alias("key_text"),
-                     utf8_text(F.col("value")).alias("value_text"))
+        (attach_batches(batch, log_)
+         .select("topic", "partition", "offset", "batch_id", "timestamp",
+                 utf8_text(F.col("key")).alias("key_text"), utf8_text(F.col("value")).alias("value_text"))
          .write.mode("overwrite").parquet(f"{root}/data/epoch={epoch_id}"))
 
     q = (topic_messages_stream(spark, tables_dir).writeStream.foreachBatch(keep)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    # The checkpoint hands each landed file to exactly one epoch.
-    return spark.read.parquet(f"{root}/data").drop("epoch")
+    # Copies of a message may have come with different files, so they are removed here.
+    return one_per_message(spark.read.parquet(f"{root}/data")).drop("epoch", "topic")
 
 
 def hourly_message_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and distinct keys per producer hour, from a stream. Each micro-batch adds
-    its (hour, key) partial counts under its own epoch folder (replaced on replay); the
+    its messages' hours and keys under its own epoch folder (replaced on replay); the
     hourly totals merge all epochs, so a late message counts in its own hour whenever it
-    arrives."""
+    arrives, and copies count once."""
     from tarmac.plans.topic import hour_of
     root = run_folder(spark, "hourly")
 
     def partials(batch: DataFrame, epoch_id: int) -> None:
-        msgs = message_copies(batch)
-        (msgs.groupBy(hour_of(F.col("timestamp")).alias("hour"), "key")
-         .agg(F.count(F.lit(1)).alias("n"))
+        (batch.select(*MESSAGE_ID, hour_of(F.col("timestamp")).alias("hour"), "key")
          .write.mode("overwrite").parquet(f"{root}/partials/epoch={epoch_id}"))
 
     q = (topic_messages_stream(spark, tables_dir).writeStream.foreachBatch(partials)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    parts = spark.read.parquet(f"{root}/partials")
-    per_key = parts.groupBy("hour", "key").agg(F.sum("n").alias("n"))
+    parts = one_per_message(spark.read.parquet(f"{root}/partials"))
+    per_key = parts.groupBy("hour", "key").agg(F.count(F.lit(1)).alias("n"))
     return per_key.groupBy("hour").agg(F.sum("n").cast("bigint").alias("messages"),
                                        F.count("key").alias("keys"))
 

@@ -64,3 +64,25 @@ def test_errors_list_every_failure_in_field_order(spark):
     assert [(e.field, e.rule) for e in r.errors] == [("airport_id", "null"), ("name", "empty"),
                                                     ("iata", "width"), ("latitude", "null"),
                                                     ("dst", "width")]
+
+
+def test_numbers_keep_their_text_and_place(spark):
+    """Payloads made up for the test: numbers in nested values and strings, repeated keys, text
+    behind the object."""
+    cases = {
+        '{"Notes": {"Altitude": 5}, "Altitude": "7"}': "7",
+        '{"Altitude": 5, "Altitude": "7"}': "7",
+        '{"Name": "a \\", \\"Altitude\\": 5, b", "Altitude": 12.50}': "12.50",
+        '{"Altitude":-1e2}': "-1e2",
+        '{"Name": NaN, "City": -Infinity, "Altitude": [1, 2], "Altitude": 3 }': "3",
+        '{"Altitude": 007}': None,
+        '{"Altitude": 5} {"Altitude": 6}': None,
+        '{"Altitude": 5}}': None,
+        '[{"Altitude": 5}]': None,
+        '5': None,
+        "": None,
+        '{"Name": "' + "x\\n1" * 50_000 + '", "Altitude": 8}': "8",
+    }
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(cases)], "i int, value binary")
+    found = {r.i: r.w_altitude for r in R.decode(df, SPEC).select("i", "w_altitude").collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())

@@ -45,6 +45,9 @@ def test_replayed_batch_skips_table_write_and_replaces_outputs(spark, folder, tm
     assert VersionedTable(spark, job.table_store.root).versions() == written
     assert rows(job.table()) == first
     assert job.quarantine().count() == R.reject_rows(feed.checked, feed.spec).count()
+    stored = spark.read.parquet(job.quarantine_path)
+    assert stored.select("epoch").distinct().count() == 1
+    assert stored.count() == R.reject_rows(feed.arrivals, feed.spec).count()
 
 
 def test_topic_stream_jobs(spark, folder):
@@ -114,8 +117,41 @@ def test_several_micro_batches_chain_versions(spark, folder, tmp_path):
     q = job.start(topic_stream(spark, source, max_files_per_trigger=1))
     q.awaitTermination()
     assert q.exception() is None
-    assert len(job.table_store.versions()) <= 2 and job.table_store.latest() == 2
+    assert len(job.gauge_store.versions()) <= 2 and job.gauge_store.latest() == 2
     same(job.table(), ingest.ingest_topic_batch(spark, folder))
     same(job.gauge(), ingest.refresh_country_gauge_batch(spark, folder))
     assert job.audit().select("batch_id").distinct().count() == \
         timings.stage_counts(spark, folder).where("messages > 0").count()
+
+
+def test_result_does_not_depend_on_how_files_arrive(spark, folder, tmp_path):
+    """Messages are dealt to files at random, one file per trigger, and each file repeats some
+    messages of the others."""
+    from tarmac.sources.topic import ENVELOPE, topic_stream
+    feed = TopicFeed(spark, folder)
+    landed = feed.landed.select(*[f.name for f in ENVELOPE.fields])
+    copies = landed.where(F.hash("offset") % 10 == 0)
+    source = str(tmp_path / "source")
+    for part in range(4):
+        own = landed.where(F.pmod(F.xxhash64("partition", "offset"), F.lit(4)) == part)
+        own.unionByName(copies).coalesce(1).write.mode("append").parquet(source)
+    job = IngestJob(spark, feed.spec, str(tmp_path / "job"), spark.read.parquet(f"{folder}/airport_lookup.parquet"),
+                    batch_log=feed.batch_log, merge_after=2)
+    q = job.start(topic_stream(spark, source, max_files_per_trigger=1))
+    q.awaitTermination()
+    assert q.exception() is None and job.table_store.versions() == [0, 1, 2, 3] and job.merged_store.versions()
+    same(job.table(), ingest.ingest_topic_batch(spark, folder))
+    same(job.quarantine().select("partition", "offset", "payload", "errors"), records.reject_report(spark, folder))
+    counted = ["batch_id", "messages", "parsed", "valid", "rejected", "airports_written"]
+    same(job.audit().select(*counted), timings.stage_counts(spark, folder).where("messages > 0").select(*counted))
+    batches = spark.read.parquet(job.quarantine_path).select("batch_id").distinct().count()
+    assert len(list((tmp_path / "job" / "quarantine").glob("batch_id=*"))) == batches > 1
+
+
+def test_small_batch_leaves_the_table_in_place(spark, folder):
+    job = jobs.ingest_job(spark, folder)
+    job.run(jobs.topic_messages_stream(spark, folder))
+    table = job.table()
+    table.count()
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan.split("Initial Plan")[0]
