@@ -12,7 +12,8 @@ import argparse
 import importlib
 import sys
 
-MODULES = ["tarmac.streaming.jobs", "tarmac.plans.records", "tarmac.plans.ingest",
+MODULES = ["tarmac.streaming.jobs", "tarmac.streaming.folder", "tarmac.plans.quarantine", "tarmac.plans.versions",
+           "tarmac.plans.records", "tarmac.plans.ingest",
            "tarmac.plans.history", "tarmac.plans.lookup", "tarmac.plans.topic",
            "tarmac.plans.timings", "tarmac.plans.sketches", "tarmac.plans.files",
            "tarmac.plans.bootstrap"]

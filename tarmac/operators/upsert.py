@@ -24,9 +24,9 @@ def latest_per_key(records: DataFrame, keys: Sequence[str], order: Sequence[str]
                         *[F.col("_last")[c].alias(c) for c in values])
 
 
-def to_table_rows(records: DataFrame, spec: RecordSpec) -> DataFrame:
+def to_table_rows(records: DataFrame, spec: RecordSpec, *others: str) -> DataFrame:
     """Align valid records to the table: key widened, texts cut to width, columns that
-    no record carries set to NULL, in table column order."""
+    no record carries set to NULL, in table column order. ``others`` names further columns to keep."""
     out = []
     for r in spec.table_fields:
         t = spec.table_type(r)
@@ -37,7 +37,7 @@ def to_table_rows(records: DataFrame, spec: RecordSpec) -> DataFrame:
             out.append(c.cast(t).alias(r.column_name))
         else:
             out.append(F.lit(None).cast(t).alias(r.column_name))
-    return records.select(*out)
+    return records.select(*out, *others)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:

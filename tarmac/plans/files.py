@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casts import typed_value
 from tarmac.operators import records as R
-from tarmac.operators.upsert import latest_per_key, to_table_rows, upsert
+from tarmac.operators.upsert import to_table_rows, upsert
+from tarmac.plans.ingest import batch_changes
 from tarmac.session import materialize, run_folder
 from tarmac.sources import landing
 from tarmac.sources.tables import read_spec, read_table, table_path
@@ -108,14 +109,21 @@ def write_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> N
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
 
 
-def typed_file_records(records: DataFrame, spec: RecordSpec) -> DataFrame:
-    """File records typed like message payloads, the wire texts taken by header name."""
+def typed_file_records(records: DataFrame, spec: RecordSpec, *others: str) -> DataFrame:
+    """File records typed like message payloads, the wire texts taken by header name. ``others``
+    names further columns to keep."""
     wire = [landing.field_by_name(r.wire_name).alias(R.wire_col(r.column_name)) for r in spec.typed]
-    df = records.select(*FILE_ORDER, *wire)
+    df = records.select(*FILE_ORDER, *others, *wire)
     return df.select("*", *[typed_value(F.col(R.wire_col(r.column_name)), r.data_type)
                             .alias(r.column_name) for r in spec.typed])
 
 
+def file_changes(checked: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Per key, the last writable record in file order, aligned to the table. A NULL member, that
+    of a plain file, comes first."""
+    return to_table_rows(batch_changes(checked, spec, order=FILE_ORDER), spec)
+
+
 def load_files_to_lookup(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Load every landed record straight into the lookup table (no topic, no cap): each
     airport takes its last valid record in file order; rejected records are quarantined
@@ -125,10 +133,5 @@ def load_files_to_lookup(spark: SparkSession, tables_dir: str, quarantine_dir: s
     checked = materialize(R.check(typed_file_records(recs, spec), spec))
     rejects = R.reject_rows(checked, spec).select(*FILE_ORDER, "errors")
     rejects.write.mode("errorifexists").parquet(quarantine_dir or run_folder(spark, "file_rejects"))
-    key = spec.key
-    valid = (checked.where(F.col("rules_ok") & F.col("widths_ok"))
-             .withColumn(key, F.col(key).cast(spec.table_type(spec.rule(key))))
-             .withColumn("member", F.coalesce(F.col("member"), F.lit(""))))
-    last = latest_per_key(valid, [key], FILE_ORDER, [c for c in spec.typed_columns if c != key])
     start = read_table(spark, tables_dir, "airport_lookup").select(*spec.table_columns)
-    return upsert(start, to_table_rows(last, spec), key)
+    return upsert(start, file_changes(checked, spec), spec.key)

@@ -8,6 +8,8 @@ so the whole topic is one aggregation and one keyed join instead of a loop over
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,26 +30,28 @@ def discarded_batches(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("rules_ok") & ~F.col("widths_ok")).select("batch_id").distinct()
 
 
-def batch_changes(checked: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:
-    """What some messages may change in the table: the last writable record per key with its
-    place in message order. Copies of a message do no harm. Under ``reject_batch`` there is a
+def batch_changes(checked: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW,
+                  order: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
+    """What some records may change in the table: the last writable record per key with its
+    place in the ``order``, by default that of messages. Copies of a message do no harm. Under ``reject_batch`` there is a
     row per batch and key, and ``too_wide`` marks those that discard their batch."""
     # Widen the key before grouping so the aggregate's partitioning is the join's.
     records = checked.where("rules_ok").withColumn(spec.key, F.col(spec.key).cast(spec.table_type(spec.rule(spec.key))))
     values = [c for c in spec.typed_columns if c != spec.key]
     if policy == REJECT_ROW:
-        return latest_per_key(records.where("widths_ok"), [spec.key], MESSAGE_ORDER, values)
+        return latest_per_key(records.where("widths_ok"), [spec.key], order, values)
     if policy != REJECT_BATCH:
         raise ValueError(f"unknown policy {policy!r}")
     return latest_per_key(records.withColumn("too_wide", ~F.col("widths_ok")), ["batch_id", spec.key],
                           ["too_wide", "partition", "offset"], values)
 
 
-def merged_changes(changes: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:
+def merged_changes(changes: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW,
+                   order: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """The last record per key of several sets of changes, whatever order they were made in."""
     if policy == REJECT_BATCH:
         changes = changes.join(changes.where("too_wide").select("batch_id").distinct(), "batch_id", "left_anti")
-    return latest_per_key(changes, [spec.key], MESSAGE_ORDER, [c for c in spec.typed_columns if c != spec.key])
+    return latest_per_key(changes, [spec.key], order, [c for c in spec.typed_columns if c != spec.key])
 
 
 def table_changes(checked: DataFrame, spec: RecordSpec, policy: str = REJECT_ROW) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import reports
+from tarmac.operators.nearest import nearest_points
 from tarmac.sources.tables import read_table
 
 GROUP = "country"
+EARTH_RADIUS_KM = 6371.0
 
 
 def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +118,11 @@ SELECT lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS normalized,
 FROM airport_lookup WHERE country IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT country) >= 2
 """
+
+
+def nearest_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every airport with a place on Earth the nearest other one, to spot double entries and to
+    offer alternates. Distances below one millimetre are 0."""
+    found = nearest_points(_lookup(spark, tables_dir), "airport_id", "latitude", "longitude", EARTH_RADIUS_KM)
+    distance = F.when(F.col("distance") < 1e-6, 0.0).otherwise(F.col("distance"))
+    return found.select("airport_id", F.col("nearest").alias("nearest_id"), distance.alias("distance_km"))

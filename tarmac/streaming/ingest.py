@@ -31,7 +31,7 @@ from tarmac.operators import reports
 from tarmac.operators.upsert import replace_rows, to_table_rows
 from tarmac.plans.ingest import REJECT_BATCH, REJECT_ROW, batch_changes, discarded_batches, merged_changes
 from tarmac.plans.timings import count_stages, written_key
-from tarmac.sources.topic import MESSAGE_ID, attach_batches, one_per_message
+from tarmac.sources.topic import MESSAGE_ID, MESSAGE_ORDER, attach_batches, one_per_message
 from tarmac.spec import RecordSpec
 from tarmac.streaming.store import VersionedTable
 
@@ -50,6 +50,9 @@ class IngestJob:
     ``reject_batch`` they stay apart, as a late record can still discard its batch; records of
     that batch from earlier micro-batches then leave the table but not for the quarantine."""
 
+    #: Columns that say which of two records of a key is the later one.
+    order = MESSAGE_ORDER
+
     def __init__(self, spark: SparkSession, spec: RecordSpec, root: str, initial_table: DataFrame,
                  batch_log: DataFrame | None = None, policy: str = REJECT_ROW,
                  sql_table=None, keep_versions: int | None = None, merge_after: int = 50):
@@ -96,7 +99,7 @@ class IngestJob:
         if self.table_store.complete(epoch_id):
             log.info("batch %s: changes already complete, write skipped", epoch_id)
         else:
-            changes = batch_changes(checked, self.spec, self.policy).persist()
+            changes = batch_changes(checked, self.spec, self.policy, self.order).persist()
             try:
                 if changes.isEmpty():
                     return
@@ -104,7 +107,7 @@ class IngestJob:
             finally:
                 changes.unpersist()
         if self.sql_table is not None:   # idempotent: same rows, same result
-            changes = merged_changes(self.table_store.read(epoch_id), self.spec, self.policy)
+            changes = merged_changes(self.table_store.read(epoch_id), self.spec, self.policy, self.order)
             self.sql_table.merge(to_table_rows(changes, self.spec), epoch_id)
         if self.policy == REJECT_ROW and not self.merged_store.complete(epoch_id):
             if len(self._change_sets()) > self.merge_after:
@@ -119,7 +122,9 @@ class IngestJob:
     def changes(self) -> DataFrame | None:
         """The last writable record per key of everything ingested so far, with its position."""
         folders = self._change_sets()
-        return merged_changes(self.spark.read.parquet(*folders), self.spec, self.policy) if folders else None
+        if not folders:
+            return None
+        return merged_changes(self.spark.read.parquet(*folders), self.spec, self.policy, self.order)
 
     def write_quarantine(self, checked: DataFrame, epoch_id: int) -> None:
         """Rejects in a folder per logged batch and micro-batch; a replay replaces its own folders.
