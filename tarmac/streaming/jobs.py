@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import utf8_text
 from tarmac.session import run_folder
 from tarmac.sources.tables import read_spec, read_table, table_path
-from tarmac.sources.topic import MESSAGE_ID, attach_batches, one_per_message, stream_path, topic_stream
+from tarmac.sources.topic import ENVELOPE, MESSAGE_ID, attach_batches, one_per_message, stream_path, topic_stream
 from tarmac.streaming.ingest import IngestJob
 
 
@@ -42,6 +42,31 @@ def ingest_topic_atomic_batches(spark: SparkSession, tables_dir: str) -> DataFra
     return job.table()
 
 
+def logged_messages(spark: SparkSession, tables_dir: str, batches: str) -> DataFrame:
+    """Landed messages of the logged batches that satisfy a condition, with the topic's columns."""
+    log_ = read_table(spark, tables_dir, "batch_offsets").where(batches)
+    return attach_batches(read_table(spark, tables_dir, "topic_messages"), log_, how="inner").select(*ENVELOPE.names)
+
+
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The lookup table after an ingest that stopped has gone on from its last committed batch.
+
+    The batch log says where that was. The few batches that were in flight may be partly or fully
+    written; each is processed again with its logged ranges and under its own number, so that a
+    complete table write is kept. ``root`` is the folder of the stopped run. Where it holds no
+    changes, as for a new folder, the committed batches are processed first, all at once."""
+    job = ingest_job(spark, tables_dir, root)
+    log_ = read_table(spark, tables_dir, "batch_offsets")
+    last = log_.where("committed_at is not null").agg(F.max("batch_id")).first()[0]
+    last = -1 if last is None else last
+    if last >= 0 and job.changes() is None:
+        job.process_batch(logged_messages(spark, tables_dir, f"batch_id <= {last}"), last)
+    in_flight = log_.where(F.col("batch_id") > last).select("batch_id").distinct().orderBy("batch_id")
+    for batch in in_flight.collect():
+        job.process_batch(logged_messages(spark, tables_dir, f"batch_id = {batch.batch_id}"), batch.batch_id)
+    return job.table()
+
+
 def rebuild_lookup_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the whole topic from the earliest offset into an empty table written to a new
     folder (the table being read is never overwritten); rejects are quarantined."""
