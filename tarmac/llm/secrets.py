@@ -3,7 +3,8 @@
 Random strings are found by Shannon entropy. A window slides over every candidate string, a
 run of key characters; the counts of its characters, and with them the entropy, change by one
 character in and one out at each step. What counts as random depends on the character class
-of the string. Strings on an allow list are left alone.
+of the string. One random window makes the whole string a secret, as the rest belongs to the
+same key. Strings on an allow list are left alone.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 #: Character classes from narrow to wide, with the bits per character from which a window of
-#: 20 characters counts as random.
-CLASSES = ((re.compile(r"[0-9a-fA-F-]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.8), (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0))
+#: 20 characters counts as random. About 99 % of the windows drawn evenly from 16, 32 to 36, and
+#: 62 to 64 characters reach them.
+CLASSES = ((re.compile(r"[0-9a-fA-F-]+"), 2.88), (re.compile(r"[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+"), 3.34), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.64))
 
-#: Strings that look random but are no secrets: words without digits, numbers, placeholders
-#: and paths of words.
-ALLOWED = (re.compile(r"[A-Za-z+/_=-]+"), re.compile(r"[0-9+/_=-]+"), re.compile(r".*(example|placeholder|0123456789|abcdefghij).*", re.I),
-           re.compile(r"([A-Za-z]+[/_=-]+)+[0-9]*"))
+#: Words in lower, upper or camel case, then a number, then a unit or word; each may be missing.
+SHORT = "(?:As|At|By|Db|Do|Go|Id|If|In|Is|It|My|No|Of|On|Or|To|Up)(?![a-z])"
+PLAIN = rf"(?:[a-z](?![a-z]))?+(?:{SHORT}|[A-Z]*+[a-z]{{2,}}+|[A-Z]++)*+[0-9]*+[a-z]*+"
+
+#: Strings that look random but are no secrets: words and numbers, also joined to paths, and
+#: placeholders.
+ALLOWED = (re.compile(rf"{PLAIN}(?:[+/_=-]++{PLAIN})*+"), re.compile(r".*(example|placeholder|0123456789|abcdefghij).*", re.I))
 
 
 class Secret(NamedTuple):
@@ -43,32 +48,37 @@ class Secret(NamedTuple):
     value_start: int  # what has to be masked begins here
 
 
-def random_windows(value: str, threshold: float, width: int = 20) -> list[tuple[int, int]]:
-    """The parts of a string covered by windows of at least ``threshold`` bits per character."""
+def has_random_window(value: str, threshold: float, width: int = 20) -> bool:
+    """Whether any ``width`` characters in a row have at least ``threshold`` bits per character."""
     counts: dict[str, int] = {}
     logs = [0.0, *(n * log2(n) for n in range(1, width + 1))]
-    total, spans = 0.0, []
+    total = 0.0
     for i, c in enumerate(value):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += logs[n + 1] - logs[n]
         if i >= width:
             old = value[i - width]
             n = counts[old]
             counts[old] = n - 1
             total -= logs[n] - logs[n - 1]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += logs[n + 1] - logs[n]
         if i >= width - 1 and log2(width) - total / width >= threshold - 1e-9:
-            start = i - width + 1
-            if spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], i + 1)
-            else:
-                spans.append((start, i + 1))
-    return spans
+            return True
+    return False
+
+
+def _without(run: re.Match, secrets: list[Secret]) -> str:
+    """What the secrets leave of a run."""
+    parts, at = [], run.start()
+    for s in sorted(s for s in secrets if s.end > run.start() and s.start < run.end()):
+        parts.append(run.string[at:max(at, s.start)])
+        at = max(at, s.end)
+    return "".join([*parts, run.string[at:run.end()]])
 
 
 def find_secrets(text: str) -> list[Secret]:
-    """All secrets of a text by start, then kind. An entropy span that a secret of another kind
-    already covers is not reported again."""
+    """All secrets of a text by start, then kind. A random string of which secrets of
+    other kinds leave nothing but words and numbers is not reported again."""
     found = []
     lower = text.lower()
     if any(k in lower for k in KEYWORDS):
@@ -77,11 +87,10 @@ def find_secrets(text: str) -> list[Secret]:
         start, end = run.span()
         found += [Secret("access", *m.span(), m.start()) for m in ACCESS_KEY.finditer(text, start, end)]
         found += [Secret("hex", *m.span(), m.start()) for m in HEXADECIMAL.finditer(text, start, end)]
-        if not any(a.fullmatch(run[0]) for a in ALLOWED):
+        if not any(a.fullmatch(t) for a in ALLOWED for t in (run[0], _without(run, found))):
             threshold = next(t for c, t in CLASSES if c.fullmatch(run[0]))
-            for a, b in random_windows(run[0], threshold):
-                if not any(s.start <= start + a and start + b <= s.end for s in found):
-                    found.append(Secret("entropy", start + a, start + b, start + a))
+            if has_random_window(run[0], threshold):
+                found.append(Secret("entropy", start, end, start))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

@@ -110,6 +110,17 @@ def test_secrets_of_made_up_texts():
     assert masked(f"secret={random_key}!") == "secret=" + "*" * len(random_key) + "!"
 
 
+def test_random_keys_of_every_class_are_found_whole():
+    rng = random.Random(11)
+    small, large, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for characters in ("abcdefABCDEF" + digits, small + digits, large + digits, large + "234567", small + large + digits, small + large + digits + "+/"):
+        for length, least in ((20, 0.96), (24, 0.98), (40, 0.995)):
+            keys = ["".join(rng.choices(characters, k=length)) for _ in range(1000)]  # made up
+            assert np.mean([masked(f"see {k}.") == f"see {'*' * length}." for k in keys]) >= least
+    assert not any(map(find_secrets, ("getElementByIdFromDocument", "en/articles/2023/05/10-things-to-do", "internationalization2023")))
+    assert joined(find_secrets("commit/1beb58b8af68854f0e01b4ad40cdbb6ae7f578ae")) == "hex:7:47"  # made up
+
+
 def test_quality_measures_and_ablation(odd_documents):
     text = "a b c d e f\n\na b c d e f\nx# y"
     assert measure(text) == (14, 15, 1, 3, 1, 12)
