@@ -28,14 +28,44 @@ def slots(text: str) -> list[int]:
     return sorted({xxhash.xxh32_intdigest(w) & SLOTS - 1 for w in set(WORDS.findall(text.lower()))})
 
 
+def telling_pairs(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, among: np.ndarray, least_z: float, block: int = 1024) -> np.ndarray:
+    """The ``among`` terms that occur together with another of them in shares of the texts that
+    differ between the classes by at least ``least_z`` standard errors."""
+    place = np.full(SLOTS, -1)
+    place[among] = np.arange(len(among))
+    rows, terms = rows[place[terms] >= 0], place[terms[place[terms] >= 0]]
+    size = np.array([(labels == 0).sum(), (labels == 1).sum()])
+    found = np.zeros(len(among), bool)
+    for first in range(0, len(among), block):
+        counts = np.zeros((2, min(block, len(among) - first), len(among) - first), np.float32)
+        for label in (0, 1):
+            texts = np.flatnonzero(labels == label)
+            for some in np.array_split(texts, -(-len(texts) // block)):
+                line = np.full(len(labels), -1)
+                line[some] = np.arange(len(some))
+                here = (line[rows] >= 0) & (terms >= first)
+                has = np.zeros((len(some), len(among) - first), np.float32)
+                has[line[rows[here]], terms[here] - first] = 1
+                counts[label] += has[:, :block].T @ has
+        share = counts.sum(axis=0) / len(labels)
+        z = np.abs(counts[1] / size[1] - counts[0] / size[0]) / (np.sqrt(share * (1 - share) * (1 / size).sum()) + 1e-12)
+        np.fill_diagonal(z, 0)
+        one, other = np.nonzero(z >= least_z)
+        found[first + one] = found[first + other] = True
+    return among[found]
+
+
 class FactorizationMachine:
     """Binary classification of sets of slots, fitted by AdaGrad on the logistic loss.
 
-    Only slots whose share differs between the classes by at least ``least_z`` standard errors
-    take part; the rest is noise at the size of the training sample."""
+    Slots take part whose share differs between the classes by at least ``least_z`` standard
+    errors, and pairs of others whose joint share differs by ``least_pair_z``, which is higher as
+    there are millions of pairs. Pairs are sought among slots in at least ``pair_share`` of the
+    texts of a class. The rest is noise at the size of the training sample."""
 
-    def __init__(self, factors: int = 8, least_z: float = 4.0, epochs: int = 40, rate: float = 0.1,
+    def __init__(self, factors: int = 8, least_z: float = 4.0, least_pair_z: float = 7.0, pair_share: float = 0.01, epochs: int = 40, rate: float = 0.1,
                  decay: float = 1e-4, seed: int = 7) -> None:
+        self.least_pair_z, self.pair_share = least_pair_z, pair_share
         self.factors, self.least_z, self.epochs, self.rate, self.decay, self.seed = factors, least_z, epochs, rate, decay, seed
         self.index: dict[int, int] = {}
         self.bias, self.weights, self.vectors = -np.inf, np.zeros(0), np.zeros((0, factors))
@@ -53,7 +83,10 @@ class FactorizationMachine:
         share = total / len(y)
         spread = np.sqrt(share * (1 - share) * (1 / positive + 1 / negative)) + 1e-12
         z = (among / positive - (total - among) / negative) / spread
-        chosen = np.flatnonzero((np.abs(z) >= self.least_z) & (total >= 3))
+        single = (np.abs(z) >= self.least_z) & (total >= 3)
+        usual = (total >= 3) & ((among >= self.pair_share * positive) | (total - among >= self.pair_share * negative))
+        paired = telling_pairs(rows, terms, y, np.flatnonzero(usual & ~single), self.least_pair_z)
+        chosen = np.union1d(np.flatnonzero(single), paired)
         self.index = {s: i for i, s in enumerate(chosen.tolist())}
         place = np.full(SLOTS, -1)
         place[chosen] = np.arange(len(chosen))
@@ -67,14 +100,13 @@ class FactorizationMachine:
             for batch in np.array_split(rng.permutation(len(sets)), max(1, len(sets) // 256)):
                 at = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in batch])
                 row, term = np.repeat(np.arange(len(batch)), bounds[batch + 1] - bounds[batch]), terms[at]
-                sums = np.zeros((len(batch), self.factors))
-                np.add.at(sums, row, self.vectors[term])
+                sums = np.stack([np.bincount(row, v, len(batch)) for v in self.vectors[term].T], axis=1)
                 squares = np.bincount(row, (self.vectors[term] ** 2).sum(axis=1), len(batch))
                 raw = self.bias + np.bincount(row, self.weights[term], len(batch)) + ((sums ** 2).sum(axis=1) - squares) / 2
                 error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y[batch]) / len(batch)
                 by_weight = np.bincount(term, error[row], len(chosen)) + self.decay * self.weights
-                by_vector = self.decay * self.vectors
-                np.add.at(by_vector, term, error[row, None] * (sums[row] - self.vectors[term]))
+                slopes = error[row, None] * (sums[row] - self.vectors[term])
+                by_vector = self.decay * self.vectors + np.stack([np.bincount(term, s, len(chosen)) for s in slopes.T], axis=1)
                 seen = [s + g ** 2 for s, g in zip(seen, (error.sum(), by_weight, by_vector))]
                 self.bias -= self.rate * error.sum() / seen[0] ** 0.5
                 self.weights -= self.rate * by_weight / np.sqrt(seen[1])

@@ -99,6 +99,15 @@ def test_machine_learns_a_pair_that_single_terms_miss(spark, odd_documents):
     assert {r.r.score for r in odd_documents.select(toxicity_column(untrained)(F.col("text")).alias("r")).collect()} == {0.0}
 
 
+def test_default_machine_learns_a_pair_among_other_words():
+    rng = random.Random(8)
+    others = [a + b for a in "klmnopqrst" for b in "abcdefghij"]
+    texts = [" ".join([*(w for w in ("alpha", "beta") if rng.random() < 0.5), *rng.sample(others, 8)]) for _ in range(2000)]
+    labels = np.array([("alpha" in t) == ("beta" in t) for t in texts], int)
+    machine = FactorizationMachine().fit([np.array(slots(t), np.int32) for t in texts[:1500]], labels[:1500])
+    assert np.mean([(machine.score(slots(t)) >= 0.5) == y for t, y in zip(texts[1500:], labels[1500:])]) > 0.95
+
+
 def test_secrets_of_made_up_texts():
     key, digits = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
     text = f'é Token: "a.b=c1" secret=token:abcdef {key} {digits} passwd=short pad'
