@@ -1,6 +1,7 @@
 """Best-fit packing of tokenized documents into training sequences of fixed length.
 
-Every partition packs its own pieces best-fit, longest first. Nearly full sequences are done;
+The pieces are dealt out evenly first, so that every partition has short ones to fill up long
+ones, wherever they were stored. Every partition packs its own pieces best-fit, longest first. Nearly full sequences are done;
 the others become items of the next round, in which a group of partitions packs them again,
 until one group is left. A group hands on a bounded number of its emptiest sequences, so the
 last rounds stay small however large the corpus is.
@@ -177,7 +178,8 @@ def pack_sequences(items: DataFrame, capacity: int = 4096, slack: int = 4, hande
     counts as 0; an item longer than ``capacity`` gets a sequence of its own. Input columns
     named like the result's are replaced."""
     payload = [c for c in items.columns if c not in ("sequence_id", "offset")]
-    rows = items.select(F.struct(*payload).alias("item"), F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
+    mixed = items.repartition(max(1, -(-items.count() // chunk)))
+    rows = mixed.select(F.struct(*payload).alias("item"), F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
                         F.spark_partition_id().alias("part")).select("*", F.monotonically_increasing_id().alias("sequence_id"),
                                                                      F.lit(0).cast("long").alias("offset"), F.col("length").alias("fill"))
     schema = StructType([*rows.schema.fields[:3], *(StructField(c, LongType()) for c in ("sequence_id", "offset", "fill"))]).add("done", "boolean")

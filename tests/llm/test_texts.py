@@ -76,6 +76,17 @@ def test_packing_is_gapless_and_close_to_the_least(spark, odd_documents, vocabul
     assert pack_documents(odd_documents.where("false"), text).count() == 0
 
 
+def test_packing_joins_long_and_short_items_stored_apart(spark):
+    rng = random.Random(9)
+    lengths = [rng.randint(52, 85) for _ in range(4000)] + [rng.randint(3, 22) for _ in range(10000)]
+    items = spark.createDataFrame(list(enumerate(sorted(lengths))), "id long, length long").coalesce(2)
+    packed = pack_sequences(items, capacity=100, handed_on=8, chunk=1000)
+    in_one_go = best_fit(np.array(lengths), 100)[0].max() + 1
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    assert all(s.filled == s.end <= 100 for s in sequences) and sum(s.filled for s in sequences) == sum(lengths)
+    assert len(sequences) <= 1.02 * in_one_go
+
+
 def test_languages_on_held_out_texts(spark, odd_documents):
     rng = random.Random(6)
     stems = {"aa": "ka lo mi tu ne".split(), "bb": "sch ich ung ber zu".split()}
