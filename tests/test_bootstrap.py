@@ -1,6 +1,6 @@
 """Catalog bootstrap: created when missing, left alone when present."""
 
-from conftest import rows
+from comparison import rows
 
 from tarmac.plans import bootstrap
 from tarmac.sources.tables import table_path

@@ -2,7 +2,7 @@
 
 import model
 import pytest
-from conftest import expect, rows
+from comparison import expect, rows
 
 from tarmac.plans import history
 

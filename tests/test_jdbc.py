@@ -4,7 +4,7 @@ All rows are made up for the test (finite coordinates: Derby has no NaN doubles)
 import uuid
 
 import pytest
-from conftest import expect, rows
+from comparison import expect, rows
 
 from tarmac.operators.upsert import upsert
 from tarmac.sources.jdbc import JdbcLookupTable

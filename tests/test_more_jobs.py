@@ -6,7 +6,7 @@ import math
 import model
 import pyarrow.parquet as pq
 import pytest
-from conftest import expect, rows
+from comparison import expect, rows
 
 from tarmac.plans import files, ingest, records, sketches, timings, topic
 

@@ -3,7 +3,7 @@
 import model
 import pyarrow.parquet as pq
 import pytest
-from conftest import expect, rows
+from comparison import expect, rows
 
 from tarmac.__main__ import find_job
 from tarmac.plans import files, records, timings, topic

@@ -1,7 +1,7 @@
 """Lookup-table reports on a small made-up table with odd values."""
 
 import pytest
-from conftest import expect, rows
+from comparison import expect, rows
 
 from tarmac.plans import lookup
 from tarmac.sources.topic import attach_batches

@@ -1,7 +1,7 @@
 """An ingest that stopped goes on from its last committed batch."""
 
 import pytest
-from conftest import rows
+from comparison import rows
 from pyspark.sql import functions as F
 
 from tarmac.plans.ingest import ingest_topic_batch

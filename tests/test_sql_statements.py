@@ -5,7 +5,7 @@ import math
 
 import duckdb
 import pytest
-from conftest import norm
+from comparison import norm
 
 from tarmac.plans import lookup, timings, topic
 

@@ -1,7 +1,7 @@
 """The stream jobs give the same results as the batch plans over the same landed tables."""
 
 import pytest
-from conftest import rows
+from comparison import rows
 from pyspark.sql import functions as F
 
 from tarmac.operators import records as R
