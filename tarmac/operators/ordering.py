@@ -1,10 +1,16 @@
-"""Order-dependent operators over offsets, split so no task holds a whole topic partition."""
+"""Order-dependent operators, split so that no task holds a whole group or topic partition."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import materialize
+
 BLOCK = 1 << 16
 
 
@@ -27,3 +33,22 @@ def prior_max(df: DataFrame, groups: list[str], order: str, value: str, out: str
     joined = inner.join(carried, [*groups, "_blk"], "left")
     return (joined.withColumn(out, F.greatest("_before", "_inner"))
             .drop("_blk", "_before", "_inner"))
+
+
+def numbered(rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = (), out: str = "row_no") -> DataFrame:
+    """Add ``out`` = 1, 2, 3 ... within each group, or over all rows without ``groups``.
+
+    The rows are dealt out by ranges of groups and order, so a large group spans several
+    partitions. Each counts its own rows; how many rows of the group earlier partitions hold,
+    a sum over at most one number per partition, is added. ``order`` has to tell rows apart
+    for numbers that are the same each time."""
+    parts = materialize(rows.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id()))
+    sizes = parts.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups or [F.lit(0)]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    names = {g: f"_group_{i}" for i, g in enumerate(groups)}
+    offsets = (sizes.withColumn("_before", F.sum("_n").over(earlier)).where("_before is not null")
+               .select(F.col("_part").alias("_of"), "_before", *[F.col(g).alias(n) for g, n in names.items()]))
+    inside = Window.partitionBy("_part", *groups).orderBy(*order)
+    same = reduce(and_, (F.col(g).eqNullSafe(F.col(n)) for g, n in names.items()), F.col("_part") == F.col("_of"))
+    return (parts.withColumn(out, F.row_number().over(inside)).join(offsets, same, "left")
+            .withColumn(out, F.col(out) + F.coalesce("_before", F.lit(0))).drop("_part", "_of", "_before", *names.values()))
