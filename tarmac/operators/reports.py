@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import gauge_label
+from tarmac.operators.ordering import numbered
 
 
 def count_by(table: DataFrame, column: str) -> DataFrame:
@@ -20,12 +21,8 @@ def _rank_order(group: str) -> list[Column]:
 
 
 def rank_counts(counts: DataFrame, group: str) -> DataFrame:
-    """Rank every group: 1, 2, 3 ... without gaps or shared ranks.
-
-    The input holds one row per group (an aggregated result), so the single ordered
-    window runs over the number of distinct groups, not over the table."""
-    w = Window.orderBy(*_rank_order(group))
-    return counts.select(F.row_number().over(w).alias("rank"), group, "count")
+    """Rank every group: 1, 2, 3 ... without gaps or shared ranks, however many groups there are."""
+    return numbered(counts, _rank_order(group), out="rank").select(F.col("rank").cast("int").alias("rank"), group, "count")
 
 
 def top_counts(counts: DataFrame, group: str, n: int) -> DataFrame:

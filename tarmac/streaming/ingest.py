@@ -3,14 +3,17 @@
 Each micro-batch is processed once as a DataFrame, persisted so that all its outputs see
 the same rows. What it writes grows with the batch, not with the table:
 
-* changes: the batch's last writable record per key with its place in message order. The
-  table is its starting rows with the last of all changes applied, so it does not matter in
-  which order files arrive or whether a later one repeats messages;
+* the table: its rows lie in buckets by key, each with the place in message order of the record it
+  was written from. A batch rewrites only the buckets of its keys, and a record changes a
+  row only if it is the later one, so it does not matter in which order files arrive or
+  whether a later one repeats messages;
 * the quarantine: rejected records with payload, position and reasons, in a folder per
   logged batch and micro-batch; a replay replaces its own folders;
 * the audit: one narrow row per landed message, from which the stage counts are taken;
 * the gauge: per-country labelled counts of the table after the batch, written as a new
-  version; a failed refresh leaves the last good label set in place.
+  version. One is added and taken off per row that the changed buckets have and had, so the table
+  is counted only once; a failed refresh leaves the last good label set in place, from which
+  the next one goes on.
 
 Bad data never stops the stream (it is quarantined); I/O errors propagate, so the batch is
 not committed and replays from the checkpoint. When a batch log of an earlier consumer is
@@ -28,11 +31,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import records as R
 from tarmac.operators import reports
-from tarmac.operators.upsert import replace_rows, to_table_rows
+from tarmac.operators.upsert import latest_per_key, replace_rows, to_table_rows
 from tarmac.plans.ingest import REJECT_BATCH, REJECT_ROW, batch_changes, discarded_batches, merged_changes
 from tarmac.plans.timings import count_stages, written_key
 from tarmac.sources.topic import MESSAGE_ID, MESSAGE_ORDER, attach_batches, one_per_message
 from tarmac.spec import RecordSpec
+from tarmac.streaming.buckets import BucketedTable
 from tarmac.streaming.store import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -44,18 +48,18 @@ AUDIT = "topic string, partition int, offset bigint, batch_id bigint, parsed boo
 
 
 class IngestJob:
-    """Upsert a message stream into a lookup table whose changes are kept under ``root``.
+    """Upsert a message stream into a lookup table that is kept under ``root``.
 
-    Every ``merge_after`` micro-batches their changes are merged into one set. Under
-    ``reject_batch`` they stay apart, as a late record can still discard its batch; records of
-    that batch from earlier micro-batches then leave the table but not for the quarantine."""
+    Under ``reject_batch`` the changes of each micro-batch are kept instead and applied whenever the
+    table is read, as a late record can still discard its batch; records of that batch from
+    earlier micro-batches then leave the table but not for the quarantine."""
 
     #: Columns that say which of two records of a key is the later one.
     order = MESSAGE_ORDER
 
     def __init__(self, spark: SparkSession, spec: RecordSpec, root: str, initial_table: DataFrame,
                  batch_log: DataFrame | None = None, policy: str = REJECT_ROW,
-                 sql_table=None, keep_versions: int | None = None, merge_after: int = 50):
+                 sql_table=None, keep_versions: int | None = None):
         self.spark = spark
         self.spec = spec
         self.root = root.rstrip("/")
@@ -63,11 +67,10 @@ class IngestJob:
         self.batch_log = batch_log
         self.policy = policy
         self.sql_table = sql_table   # optional JdbcLookupTable receiving each batch's merge
-        self.merge_after = merge_after
-        # With keep_versions, old merged changes and gauge versions this job wrote are dropped once
-        # newer ones exist. That takes the files from under DataFrames still reading an old version.
-        self.table_store = VersionedTable(spark, f"{self.root}/changes")
-        self.merged_store = VersionedTable(spark, f"{self.root}/merged", keep=keep_versions)
+        # With keep_versions, old gauge versions this job wrote are dropped once newer ones exist.
+        # That takes the files from under DataFrames still reading an old version.
+        self.table_store = BucketedTable(spark, f"{self.root}/table", spec.key)
+        self.change_store = VersionedTable(spark, f"{self.root}/changes")
         self.gauge_store = VersionedTable(spark, f"{self.root}/gauge", keep=keep_versions)
         self.quarantine_path = f"{self.root}/quarantine"
         self.audit_path = f"{self.root}/audit"
@@ -96,35 +99,39 @@ class IngestJob:
             checked.unpersist()
 
     def write_table(self, checked: DataFrame, epoch_id: int) -> None:
-        if self.table_store.complete(epoch_id):
-            log.info("batch %s: changes already complete, write skipped", epoch_id)
-        else:
-            changes = batch_changes(checked, self.spec, self.policy, self.order).persist()
-            try:
-                if changes.isEmpty():
-                    return
-                self.table_store.write(epoch_id, changes)
-            finally:
-                changes.unpersist()
-        if self.sql_table is not None:   # idempotent: same rows, same result
-            changes = merged_changes(self.table_store.read(epoch_id), self.spec, self.policy, self.order)
-            self.sql_table.merge(to_table_rows(changes, self.spec), epoch_id)
-        if self.policy == REJECT_ROW and not self.merged_store.complete(epoch_id):
-            if len(self._change_sets()) > self.merge_after:
-                self.merged_store.write(epoch_id, self.changes())
-
-    def _change_sets(self) -> list[str]:
-        """Folders that together hold all changes: the last merged set and those after it."""
-        merged = self.merged_store.latest()
-        newer = [self.table_store.path(v) for v in self.table_store.versions() if merged is None or v > merged]
-        return newer if merged is None else [self.merged_store.path(merged), *newer]
-
-    def changes(self) -> DataFrame | None:
-        """The last writable record per key of everything ingested so far, with its position."""
-        folders = self._change_sets()
-        if not folders:
-            return None
-        return merged_changes(self.spark.read.parquet(*folders), self.spec, self.policy, self.order)
+        changes = batch_changes(checked, self.spec, self.policy, self.order)
+        if self.policy == REJECT_BATCH:
+            if not self.change_store.complete(epoch_id) and not changes.isEmpty():
+                self.change_store.write(epoch_id, changes)
+            if self.sql_table is not None and self.change_store.complete(epoch_id):
+                changes = merged_changes(self.change_store.read(epoch_id), self.spec, self.policy, self.order)
+                self.sql_table.merge(to_table_rows(changes, self.spec), epoch_id)
+            return
+        changes = to_table_rows(changes, self.spec, *self.order).persist()
+        try:
+            if changes.isEmpty():
+                return
+            if self.table_store.complete(epoch_id):
+                log.info("batch %s: table already complete, write skipped", epoch_id)
+            elif self.table_store.latest(before=epoch_id) is None:
+                start = self.initial_table.select("*", *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in self.order])
+                self.table_store.start(epoch_id, self.later_rows(start, changes), start.count() + changes.count())
+            else:
+                self.table_store.update(epoch_id, changes, self.later_rows)
+            if self.sql_table is not None:   # idempotent: same rows, same result
+                written = self.table_store.read(epoch_id).join(changes.select(self.spec.key), self.spec.key, "left_semi")
+                self.sql_table.merge(written.select(*self.spec.table_columns), epoch_id)
+        finally:
+            changes.unpersist()
+
+    def later_rows(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Of the rows of a key the one from the later record. Starting rows come before all records."""
+        values = [c for c in self.spec.table_columns if c != self.spec.key]
+        return latest_per_key(rows.unionByName(changes), [self.spec.key], self.order, values)
+
+    def started(self) -> bool:
+        """Whether a run has written to the table before."""
+        return (self.change_store if self.policy == REJECT_BATCH else self.table_store).latest() is not None
 
     def write_quarantine(self, checked: DataFrame, epoch_id: int) -> None:
         """Rejects in a folder per logged batch and micro-batch; a replay replaces its own folders.
@@ -152,10 +159,22 @@ class IngestJob:
 
     def refresh_gauge(self, epoch_id: int) -> None:
         try:
-            self.gauge_store.write(epoch_id, reports.gauge_counts(self.table().select("country")))
+            if not self.gauge_store.complete(epoch_id):
+                self.gauge_store.write(epoch_id, self.gauge_after(epoch_id))
         except Exception:   # keep the last good label set; the next batch refreshes again
             log.exception("gauge refresh after batch %s failed; last good labels kept", epoch_id)
 
+    def gauge_after(self, epoch_id: int) -> DataFrame:
+        """The last gauge changed by the rows that the table has gained and lost since."""
+        last = self.gauge_store.latest(before=epoch_id)
+        older = None if last is None else self.table_store.latest(before=last + 1)
+        newer = self.table_store.latest(before=epoch_id + 1)
+        if self.policy == REJECT_BATCH or older is None or newer is None:
+            return reports.gauge_counts(self.table().select("country"))
+        was, now = (reports.gauge_counts(rows) for rows in self.table_store.difference(older, newer))
+        counts = self.gauge_store.read(last).unionByName(now).unionByName(was.withColumn("count", -F.col("count")))
+        return counts.groupBy("country").agg(F.sum("count").alias("count")).where("count > 0")
+
     # -- the stream --------------------------------------------------------------------
     def start(self, messages: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -176,9 +195,13 @@ class IngestJob:
 
     # -- outputs -------------------------------------------------------------------------
     def table(self) -> DataFrame:
-        changes = self.changes()
-        return self.initial_table if changes is None else replace_rows(
-            self.initial_table, to_table_rows(changes, self.spec), self.spec.key)
+        if not self.started():
+            return self.initial_table
+        if self.policy == REJECT_BATCH:
+            folders = [self.change_store.path(v) for v in self.change_store.versions()]
+            changes = merged_changes(self.spark.read.parquet(*folders), self.spec, self.policy, self.order)
+            return replace_rows(self.initial_table, to_table_rows(changes, self.spec), self.spec.key)
+        return self.table_store.read(self.table_store.latest()).select(*self.spec.table_columns)
 
     def quarantine(self) -> DataFrame:
         """One row per rejected message, however many micro-batches brought copies of it."""

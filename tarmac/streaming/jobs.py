@@ -59,7 +59,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, root: str | N
     log_ = read_table(spark, tables_dir, "batch_offsets")
     last = log_.where("committed_at is not null").agg(F.max("batch_id")).first()[0]
     last = -1 if last is None else last
-    if last >= 0 and job.changes() is None:
+    if last >= 0 and not job.started():
         job.process_batch(logged_messages(spark, tables_dir, f"batch_id <= {last}"), last)
     in_flight = log_.where(F.col("batch_id") > last).select("batch_id").distinct().orderBy("batch_id")
     for batch in in_flight.collect():

@@ -40,20 +40,17 @@ class VersionedTable:
     def complete(self, version: int) -> bool:
         return path_exists(self.spark, f"{self.path(version)}/_SUCCESS")
 
-    def versions(self) -> list[int]:
+    def _begun(self) -> list[int]:
         fs, p = _fs(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit() and self.complete(int(name[2:])):
-                out.append(int(name[2:]))
-        return sorted(out)
+        names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+    def versions(self) -> list[int]:
+        return [v for v in self._begun() if self.complete(v)]
 
     def latest(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
+        """The last complete version; older ones are not looked at."""
+        return next((v for v in reversed(self._begun()) if (before is None or v < before) and self.complete(v)), None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest() if version is None else version

@@ -23,9 +23,9 @@ def test_resume_keeps_what_the_stopped_run_wrote(spark, odd, tmp_path):
     # The run stops after the table write of the next batch, before its other outputs.
     in_flight = stopped.checked(jobs.logged_messages(spark, odd, f"batch_id = {last + 1}"), last + 1)
     stopped.write_table(in_flight, last + 1)
-    written = {p: p.stat().st_mtime_ns for p in (tmp_path / "job" / "changes").rglob("*.parquet")}
+    written = {p: p.stat().st_mtime_ns for p in (tmp_path / "job" / "table").rglob("*.parquet")}
     assert rows(jobs.resume_ingest_after_stop(spark, odd, root)) == rows(ingest_topic_batch(spark, odd))
-    again = {p: p.stat().st_mtime_ns for p in (tmp_path / "job" / "changes").rglob("*.parquet")}
+    again = {p: p.stat().st_mtime_ns for p in (tmp_path / "job" / "table").rglob("*.parquet")}
     assert written.items() <= again.items()
     audited = {p.name for p in (tmp_path / "job" / "audit").iterdir() if p.is_dir()}
     assert {f"epoch={last}", f"epoch={last + 1}"} <= audited

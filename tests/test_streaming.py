@@ -1,13 +1,18 @@
 """The stream jobs give the same results as the batch plans over the same landed tables."""
 
+import json
+
 import pytest
 from comparison import rows
 from pyspark.sql import functions as F
 
 from tarmac.operators import records as R
+from tarmac.operators import reports
 from tarmac.plans import ingest, records, topic, timings
 from tarmac.plans.feed import TopicFeed
+from tarmac.sources.topic import ENVELOPE
 from tarmac.streaming import jobs
+from tarmac.streaming.buckets import BucketedTable
 from tarmac.streaming.ingest import IngestJob
 from tarmac.streaming.store import VersionedTable
 
@@ -40,9 +45,9 @@ def test_replayed_batch_skips_table_write_and_replaces_outputs(spark, folder, tm
     batch = feed.landed
     job.process_batch(batch, 0)
     first = rows(job.table())
-    written = VersionedTable(spark, job.table_store.root).versions()
+    written = job.table_store.lists.versions()
     job.process_batch(batch, 0)          # the same batch again, as after a crash before commit
-    assert VersionedTable(spark, job.table_store.root).versions() == written
+    assert job.table_store.lists.versions() == written
     assert rows(job.table()) == first
     assert job.quarantine().count() == R.reject_rows(feed.checked, feed.spec).count()
     stored = spark.read.parquet(job.quarantine_path)
@@ -80,7 +85,7 @@ def test_failed_gauge_refresh_keeps_last_labels(spark, folder, tmp_path):
                     spark.read.parquet(f"{folder}/airport_lookup.parquet"), batch_log=feed.batch_log)
     job.process_batch(feed.landed, 0)
     before = rows(job.gauge())
-    job.table = lambda: (_ for _ in ()).throw(OSError("table store unreachable"))
+    job.table_store.latest = lambda before=None: (_ for _ in ()).throw(OSError("table store unreachable"))
     job.refresh_gauge(1)                      # fails; the stream keeps running
     assert rows(job.gauge()) == before
 
@@ -98,7 +103,7 @@ def test_old_versions_written_by_the_job_are_dropped(spark, folder, tmp_path):
 
 def test_several_micro_batches_chain_versions(spark, folder, tmp_path):
     """The topic arrives as three files in batch order, one file per trigger."""
-    from tarmac.sources.topic import ENVELOPE, attach_batches, topic_stream
+    from tarmac.sources.topic import attach_batches, topic_stream
     feed = TopicFeed(spark, folder)
     placed = attach_batches(feed.landed, feed.batch_log)
     ids = sorted(r.batch_id for r in feed.batch_log.select("batch_id").distinct().collect())
@@ -127,7 +132,7 @@ def test_several_micro_batches_chain_versions(spark, folder, tmp_path):
 def test_result_does_not_depend_on_how_files_arrive(spark, folder, tmp_path):
     """Messages are dealt to files at random, one file per trigger, and each file repeats some
     messages of the others."""
-    from tarmac.sources.topic import ENVELOPE, topic_stream
+    from tarmac.sources.topic import topic_stream
     feed = TopicFeed(spark, folder)
     landed = feed.landed.select(*[f.name for f in ENVELOPE.fields])
     copies = landed.where(F.hash("offset") % 10 == 0)
@@ -136,11 +141,12 @@ def test_result_does_not_depend_on_how_files_arrive(spark, folder, tmp_path):
         own = landed.where(F.pmod(F.xxhash64("partition", "offset"), F.lit(4)) == part)
         own.unionByName(copies).coalesce(1).write.mode("append").parquet(source)
     job = IngestJob(spark, feed.spec, str(tmp_path / "job"), spark.read.parquet(f"{folder}/airport_lookup.parquet"),
-                    batch_log=feed.batch_log, merge_after=2)
+                    batch_log=feed.batch_log)
     q = job.start(topic_stream(spark, source, max_files_per_trigger=1))
     q.awaitTermination()
-    assert q.exception() is None and job.table_store.versions() == [0, 1, 2, 3] and job.merged_store.versions()
+    assert q.exception() is None and job.table_store.lists.versions() == [0, 1, 2, 3]
     same(job.table(), ingest.ingest_topic_batch(spark, folder))
+    same(job.gauge(), reports.gauge_counts(job.table()))
     same(job.quarantine().select("partition", "offset", "payload", "errors"), records.reject_report(spark, folder))
     counted = ["batch_id", "messages", "parsed", "valid", "rejected", "airports_written"]
     same(job.audit().select(*counted), timings.stage_counts(spark, folder).where("messages > 0").select(*counted))
@@ -148,10 +154,39 @@ def test_result_does_not_depend_on_how_files_arrive(spark, folder, tmp_path):
     assert len(list((tmp_path / "job" / "quarantine").glob("batch_id=*"))) == batches > 1
 
 
-def test_small_batch_leaves_the_table_in_place(spark, folder):
-    job = jobs.ingest_job(spark, folder)
-    job.run(jobs.topic_messages_stream(spark, folder))
-    table = job.table()
-    table.count()
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan.split("Initial Plan")[0]
+def test_small_batch_rewrites_only_its_buckets(spark, folder, tmp_path):
+    """Messages made up for the test change, add and move single airports."""
+    feed = TopicFeed(spark, folder)
+    start = spark.read.parquet(f"{folder}/airport_lookup.parquet")
+    job = IngestJob(spark, feed.spec, str(tmp_path / "job"), start)
+    job.process_batch(feed.landed, 0)
+
+    def one(key, country, offset):
+        wire = {n: "1" for n in feed.spec.wire_names} | {"Airport ID": str(key), "Country": country}
+        return spark.createDataFrame([(bytearray(str(key).encode()), bytearray(json.dumps(wire).encode()), "airport_records", 0, offset, None, 0)], ENVELOPE)
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in (tmp_path / "job" / "table" / "data").rglob("*.parquet")}
+
+    known, expected = job.table().first().airport_id, job.table().count()
+    for epoch, (key, country, new) in enumerate([(known, "Elsewhere", 0), (987654321, "Elsewhere", 1), (987654321, "", 0)], start=1):
+        before = files()
+        job.process_batch(one(key, country, 10**9 + epoch), epoch)
+        expected += new
+        assert before.items() <= files().items() and len({f.parent.name for f in files().keys() - before.keys()}) == 1
+        assert job.table().count() == expected and job.table().where(F.col("airport_id") == key).first().country == country
+        same(job.gauge(), reports.gauge_counts(job.table()))
+    assert job.gauge().where("country = 'Elsewhere'").first()["count"] == 1
+
+
+def test_interrupted_write_is_never_read(spark, tmp_path):
+    store = BucketedTable(spark, str(tmp_path / "t"), "k")
+    row = lambda v: spark.createDataFrame([(7, v)], "k long, v string")
+    store.start(0, spark.createDataFrame([(k, "a") for k in range(50)], "k long, v string"), 50)
+    lists, store.lists.write = store.lists.write, lambda *_: (_ for _ in ()).throw(OSError("stopped"))
+    with pytest.raises(OSError):
+        store.update(1, row("b"), lambda old, new: old.where("k != 7").unionByName(new))
+    assert store.latest() == 0 and store.read(0).where("v = 'b'").isEmpty() and store.read(0).count() == 50
+    store.lists.write = lists
+    store.update(1, row("c"), lambda old, new: old.where("k != 7").unionByName(new))
+    assert store.read(1).count() == 50 and [r.k for r in store.read(1).where("v = 'c'").collect()] == [7]
