@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import takewhile
 from math import log2
 from typing import NamedTuple
 
@@ -79,15 +80,20 @@ def _without(run: re.Match, secrets: list[Secret]) -> str:
 def find_secrets(text: str) -> list[Secret]:
     """All secrets of a text by start, then kind. A random string of which secrets of
     other kinds leave nothing but words and numbers is not reported again."""
-    found = []
+    assigned: list[Secret] = []
     lower = text.lower()
     if any(k in lower for k in KEYWORDS):
-        found += [Secret("assign", *m.span(), m.start(2)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+        assigned = [Secret("assign", *m.span(), m.start(2)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    found, first = list(assigned), 0
     for run in CANDIDATE.finditer(text):
         start, end = run.span()
-        found += [Secret("access", *m.span(), m.start()) for m in ACCESS_KEY.finditer(text, start, end)]
-        found += [Secret("hex", *m.span(), m.start()) for m in HEXADECIMAL.finditer(text, start, end)]
-        if not any(a.fullmatch(t) for a in ALLOWED for t in (run[0], _without(run, found))):
+        own = [Secret("access", *m.span(), m.start()) for m in ACCESS_KEY.finditer(text, start, end)]
+        own += [Secret("hex", *m.span(), m.start()) for m in HEXADECIMAL.finditer(text, start, end)]
+        found += own
+        while first < len(assigned) and assigned[first].end <= start:  # both lists go from left to right
+            first += 1
+        own += takewhile(lambda s: s.start < end, map(assigned.__getitem__, range(first, len(assigned))))
+        if not any(a.fullmatch(t) for a in ALLOWED for t in (run[0], _without(run, own))):
             threshold = next(t for c, t in CLASSES if c.fullmatch(run[0]))
             if has_random_window(run[0], threshold):
                 found.append(Secret("entropy", start, end, start))
