@@ -3,8 +3,11 @@
 The pieces are dealt out evenly first, so that every partition has short ones to fill up long
 ones, wherever they were stored. Every partition packs its own pieces best-fit, longest first. Nearly full sequences are done;
 the others become items of the next round, in which a group of partitions packs them again,
-until one group is left. A group hands on a bounded number of its emptiest sequences, so the
-last rounds stay small however large the corpus is.
+until one group is left.
+
+Two sequences can only become one if either is at most half full, and best-fit leaves at most one
+such sequence per group. So there are no more joins to come than groups, and a group
+that hands on as many of its emptiest sequences as there are groups holds back none that is needed.
 """
 
 from __future__ import annotations
@@ -168,29 +171,30 @@ def _round(capacity: int, slack: int, handed_on: int, chunk: int | None):
     return run
 
 
-def pack_sequences(items: DataFrame, capacity: int = 4096, slack: int = 4, handed_on: int = 256,
+def pack_sequences(items: DataFrame, capacity: int = 4096, slack: int = 4,
                    fan_in: int = 8, chunk: int = 200_000) -> DataFrame:
     """``items``, rows with a ``length``, with a ``sequence_id`` and the ``offset`` there. Items of
     a sequence lie without gaps from offset 0 and take at most ``capacity``.
 
-    Sequences with at most ``slack`` room are done after their round. ``handed_on`` bounds how
-    many others a group hands to the next round, in which ``fan_in`` groups meet. A NULL length
+    Sequences with at most ``slack`` room are done after their round; in the next one ``fan_in``
+    groups meet. A partition packs up to ``chunk`` rows at a time. A NULL length
     counts as 0; an item longer than ``capacity`` gets a sequence of its own. Input columns
     named like the result's are replaced."""
     payload = [c for c in items.columns if c not in ("sequence_id", "offset")]
-    mixed = items.repartition(max(1, -(-items.count() // chunk)))
+    parts = max(1, -(-items.count() // chunk))
+    mixed = items.repartition(parts)
     rows = mixed.select(F.struct(*payload).alias("item"), F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
                         F.spark_partition_id().alias("part")).select("*", F.monotonically_increasing_id().alias("sequence_id"),
                                                                      F.lit(0).cast("long").alias("offset"), F.col("length").alias("fill"))
     schema = StructType([*rows.schema.fields[:3], *(StructField(c, LongType()) for c in ("sequence_id", "offset", "fill"))]).add("done", "boolean")
-    packed = saved(rows.mapInArrow(_round(capacity, slack, handed_on, chunk), schema), "packing")
+    packed = saved(rows.mapInArrow(_round(capacity, slack, 2 * parts, chunk), schema), "packing")
     groups = (packed.agg(F.max("part")).first()[0] or 0) + 1
     finished = []
     while groups > 1:
         finished.append(packed.where("done"))
         groups = -(-groups // fan_in)
         left = packed.where("not done").withColumn("part", F.floor(F.col("part") / fan_in).cast("int")).drop("done")
-        packed = saved(left.repartition(groups, "part").mapInArrow(_round(capacity, slack, handed_on, None), schema), "packing")
+        packed = saved(left.repartition(groups, "part").mapInArrow(_round(capacity, slack, groups, None), schema), "packing")
     return reduce(DataFrame.union, [*finished, packed]).select("item.*", "sequence_id", "offset")
 
 
