@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.language import held_out
 from tarmac.llm.texts import text_column
+from tarmac.session import saved
 from tarmac.sources.tables import read_table
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -55,13 +56,42 @@ def telling_pairs(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, among
     return among[found]
 
 
+def telling_partners(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, rare: np.ndarray, least_z: float) -> np.ndarray:
+    """The same for pairs with a rare term: only the few texts that have it are counted. ``rows``
+    ascend; the result holds rare terms and their partners."""
+    names, at = np.unique(terms, return_inverse=True)
+    bounds = np.searchsorted(rows, np.arange(len(labels) + 1))
+    by_term = np.argsort(at, kind="stable")
+    starts = np.searchsorted(at[by_term], np.arange(len(names) + 1))
+    size = np.array([(labels == 0).sum(), (labels == 1).sum()])
+
+    def apart(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
+        share = (negative + positive) / len(labels)
+        return np.abs(positive / size[1] - negative / size[0]) / (np.sqrt(share * (1 - share) * (1 / size).sum()) + 1e-12)
+
+    found = np.zeros(len(names), bool)
+    for t in np.searchsorted(names, rare).tolist():
+        texts = rows[by_term[starts[t]:starts[t + 1]]]
+        positive = labels[texts] == 1
+        if max(apart(0, positive.sum()), apart((~positive).sum(), 0)) < least_z:
+            continue  # no partner can tell the classes apart often enough
+        near = [at[bounds[r]:bounds[r + 1]] for r in texts]
+        partners, place = np.unique(np.concatenate(near), return_inverse=True)
+        label = np.repeat(positive, list(map(len, near)))
+        together = [np.bincount(place[label == y], minlength=len(partners)) for y in (False, True)]
+        telling = partners[(apart(*together) >= least_z) & (partners != t)]
+        if len(telling):
+            found[telling] = found[t] = True
+    return names[found]
+
+
 class FactorizationMachine:
     """Binary classification of sets of slots, fitted by AdaGrad on the logistic loss.
 
     Slots take part whose share differs between the classes by at least ``least_z`` standard
     errors, and pairs of others whose joint share differs by ``least_pair_z``, which is higher as
-    there are millions of pairs. Pairs are sought among slots in at least ``pair_share`` of the
-    texts of a class. The rest is noise at the size of the training sample."""
+    there are millions of pairs. The rest is noise at the size of the training sample. Slots in at
+    least ``pair_share`` of the texts of a class are paired all at once, rarer ones each by itself."""
 
     def __init__(self, factors: int = 8, least_z: float = 4.0, least_pair_z: float = 7.0, pair_share: float = 0.01, epochs: int = 40, rate: float = 0.1,
                  decay: float = 1e-4, seed: int = 7) -> None:
@@ -86,7 +116,9 @@ class FactorizationMachine:
         single = (np.abs(z) >= self.least_z) & (total >= 3)
         usual = (total >= 3) & ((among >= self.pair_share * positive) | (total - among >= self.pair_share * negative))
         paired = telling_pairs(rows, terms, y, np.flatnonzero(usual & ~single), self.least_pair_z)
-        chosen = np.union1d(np.flatnonzero(single), paired)
+        open_ = (total >= 3) & ~single
+        rare = telling_partners(rows[open_[terms]], terms[open_[terms]], y, np.flatnonzero(open_ & ~usual), self.least_pair_z)
+        chosen = np.union1d(np.flatnonzero(single), np.union1d(paired, rare))
         self.index = {s: i for i, s in enumerate(chosen.tolist())}
         place = np.full(SLOTS, -1)
         place[chosen] = np.arange(len(chosen))
@@ -122,12 +154,15 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -700, 700))))
 
 
-def fit_toxicity(examples: DataFrame, most: int = 20_000) -> FactorizationMachine:
-    """A machine fitted to ``(id, text, label)`` rows. At most ``most`` labelled rows are used,
-    chosen by a hash of the id; their slots are computed on the executors."""
-    chosen = examples.where("label is not null").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+def fit_toxicity(texts: DataFrame, labels: DataFrame, most: int = 20_000) -> FactorizationMachine:
+    """A machine fitted to texts ``(id, text)`` and ``(id, label)``. At most ``most`` labelled texts are
+    used, chosen by a hash of the id before any text is read; their slots are computed on the
+    executors. Rows without a label or id are left out; repeated rows count as often as they occur."""
+    labels = labels.where("label is not null")
+    chosen = texts.select("id").join(labels, "id").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+    sample = saved(labels.join(saved(chosen, "toxicity"), "id"), "toxicity")
     packed = text_column(lambda: lambda texts: [(np.array(slots(t), np.int32).tobytes(),) for t in texts], "slots binary")
-    rows = examples.where("label is not null").join(chosen, "id").select("id", packed(F.col("text")).slots.alias("slots"), "label")
+    rows = texts.join(sample, "id").select("id", packed(F.col("text")).slots.alias("slots"), "label")
     rows = sorted(rows.collect(), key=lambda r: (str(r.id), r.label))
     return FactorizationMachine().fit([np.frombuffer(r.slots, np.int32) for r in rows], np.array([r.label for r in rows]))
 
@@ -141,7 +176,7 @@ def toxicity_column(machine: FactorizationMachine):
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0)).select("doc_id", F.col("toxic").alias("label"))
-    machine = fit_toxicity(docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0)).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    machine = fit_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), labels)
     return (docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), toxicity_column(machine)(F.col("text")).score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -1,6 +1,8 @@
 import random
+import re
+import time
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 from tarmac.llm.language import language_column, learn_profiles
 from tarmac.llm.packing import WordEncoder, best_fit, pack_documents, pack_sequences
 from tarmac.llm.quality import ablation, ledger, measure
-from tarmac.llm.secrets import find_secrets, joined, masked, secrets_column
+from tarmac.llm.secrets import find_secrets, has_random_window, joined, masked, secrets_column
 from tarmac.llm.segmentation import PieceLattice, segmentation_column
 from tarmac.llm.token_counts import TokenCounter, token_count_column, whole_tokens
 from tarmac.llm.toxicity import FactorizationMachine, fit_toxicity, slots, toxicity_column
@@ -58,7 +60,7 @@ def test_n_best_equals_enumeration_and_decodes(vocabularies):
 def test_packing_is_gapless_and_close_to_the_least(spark, odd_documents, vocabularies):
     rng = random.Random(4)
     items = spark.createDataFrame([(i, rng.choice([3, 40, 55, 100, rng.randint(1, 99)])) for i in range(3000)] + [(-1, None)], "id long, length long")
-    rows = pack_sequences(items.repartition(12), capacity=100, handed_on=8, fan_in=3).collect()
+    rows = pack_sequences(items.repartition(12), capacity=100, fan_in=3).collect()
     places = defaultdict(list)
     for r in rows:
         places[r.sequence_id].append((r.offset, r.offset + (r.length or 0)))
@@ -80,7 +82,7 @@ def test_packing_joins_long_and_short_items_stored_apart(spark):
     rng = random.Random(9)
     lengths = [rng.randint(52, 85) for _ in range(4000)] + [rng.randint(3, 22) for _ in range(10000)]
     items = spark.createDataFrame(list(enumerate(sorted(lengths))), "id long, length long").coalesce(2)
-    packed = pack_sequences(items, capacity=100, handed_on=8, chunk=1000)
+    packed = pack_sequences(items, capacity=100, chunk=1000)
     in_one_go = best_fit(np.array(lengths), 100)[0].max() + 1
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
     assert all(s.filled == s.end <= 100 for s in sequences) and sum(s.filled for s in sequences) == sum(lengths)
@@ -106,7 +108,7 @@ def test_machine_learns_a_pair_that_single_terms_miss(spark, odd_documents):
     labels = np.array([("alpha" in t) == ("beta" in t) for t in texts], int)
     machine = FactorizationMachine(least_z=0, epochs=150).fit([np.array(slots(t), np.int64) for t in texts], labels)
     assert np.mean([(machine.score(slots(t)) >= 0.5) == y for t, y in zip(texts, labels)]) > 0.95
-    untrained = fit_toxicity(odd_documents.select(F.col("doc_id").alias("id"), "text", F.lit(None).cast("int").alias("label")))
+    untrained = fit_toxicity(*[odd_documents.select(F.col("doc_id").alias("id"), c) for c in ("text", F.lit(None).cast("int").alias("label"))])
     assert {r.r.score for r in odd_documents.select(toxicity_column(untrained)(F.col("text")).alias("r")).collect()} == {0.0}
 
 
@@ -119,6 +121,21 @@ def test_default_machine_learns_a_pair_among_other_words():
     assert np.mean([(machine.score(slots(t)) >= 0.5) == y for t, y in zip(texts[1500:], labels[1500:])]) > 0.95
 
 
+def test_machine_learns_a_pair_of_rare_words():
+    """Either word is as frequent in both classes; together they stand in one only."""
+    rng = random.Random(18)
+    others = [a + b for a in "klmnopqrst" for b in "abcdefghij"]
+    texts, labels = [], []
+    for i in range(12_000):
+        toxic = i % 10 == 0
+        rare = ["gamma", "delta"] * (i % 600 == 0) if toxic else [w for w, k in (("gamma", 1), ("delta", 2)) if i % 600 in (k, k + 10, k + 100, k + 200, k + 300, k + 400, k + 500, k + 20, k + 30)]
+        texts.append(" ".join([*rng.sample(others, 8), *rare]))
+        labels.append(int(toxic))
+    machine = FactorizationMachine().fit([np.array(slots(t), np.int32) for t in texts], np.array(labels))
+    score = lambda t: machine.score(slots(t))
+    assert score("gamma delta") > 0.5 > max(score("gamma"), score("delta"), score("ka lb mc"))
+
+
 def test_secrets_of_made_up_texts():
     key, digits = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
     text = f'é Token: "a.b=c1" secret=token:abcdef {key} {digits} passwd=short pad'
@@ -141,6 +158,39 @@ def test_random_keys_of_every_class_are_found_whole():
     assert joined(find_secrets("commit/1beb58b8af68854f0e01b4ad40cdbb6ae7f578ae")) == "hex:7:47"  # made up
 
 
+def test_base_secrets_equal_plain_patterns():
+    """Made-up texts of fragments that secrets are built from."""
+    rng = random.Random(12)
+    parts = ["password", "Api_Key", "token", "=", ": ", '"', " ", "AKIA", "Q7" * 8, "0a1b" * 6, "abcdef", "x9Kq2LmZ", "\n", "é", "/", "."]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
+        want = [("assign", *m.span()) for m in re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A) if len(m[2]) >= 6]
+        want += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert sorted((s.kind, s.start, s.end) for s in find_secrets(text) if s.kind != "entropy") == sorted(want), text
+
+
+def test_entropy_equals_a_recount_of_every_window():
+    rng = random.Random(13)
+    for _ in range(300):
+        value = "".join(rng.choices("abcdefghijklmnop0123", k=rng.randint(15, 60)))
+        windows = [Counter(value[i:i + 20]).values() for i in range(len(value) - 19)]
+        most = max((-sum(n / 20 * np.log2(n / 20) for n in w) for w in windows), default=0)
+        for threshold in (3.2, 3.6, 3.8):
+            assert has_random_window(value, threshold) == (most >= threshold - 1e-9) or abs(most - threshold) < 1e-8
+
+
+def test_time_for_secrets_grows_with_the_text():
+    line = "{:040x}  file{}.txt password=abcdef{}\n"
+    times = []
+    for n in (4000, 16000):
+        text = "".join(line.format(i * 7919 ** 9 % 16 ** 40, i, i) for i in range(n))
+        began = time.thread_time()
+        assert len(find_secrets(text)) >= 2 * n
+        times.append(time.thread_time() - began)
+    assert times[1] < 8 * times[0]
+
+
 def test_quality_measures_and_ablation(odd_documents):
     text = "a b c d e f\n\na b c d e f\nx# y"
     assert measure(text) == (14, 15, 1, 3, 1, 12)
