@@ -70,18 +70,16 @@ def telling_partners(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, ra
         return np.abs(positive / size[1] - negative / size[0]) / (np.sqrt(share * (1 - share) * (1 / size).sum()) + 1e-12)
 
     found = np.zeros(len(names), bool)
-    for t in np.searchsorted(names, rare).tolist():
+    counts = [np.bincount(at[labels[rows] == y], minlength=len(names)) for y in (0, 1)]
+    enough = np.maximum(apart(counts[0], 0), apart(0, counts[1])) >= least_z  # if all texts of a class had the partner
+    for t in (t for t in np.searchsorted(names, rare).tolist() if enough[t]):
         texts = rows[by_term[starts[t]:starts[t + 1]]]
-        positive = labels[texts] == 1
-        if max(apart(0, positive.sum()), apart((~positive).sum(), 0)) < least_z:
-            continue  # no partner can tell the classes apart often enough
-        near = [at[bounds[r]:bounds[r + 1]] for r in texts]
-        partners, place = np.unique(np.concatenate(near), return_inverse=True)
-        label = np.repeat(positive, list(map(len, near)))
-        together = [np.bincount(place[label == y], minlength=len(partners)) for y in (False, True)]
-        telling = partners[(apart(*together) >= least_z) & (partners != t)]
-        if len(telling):
-            found[telling] = found[t] = True
+        near = [[at[bounds[r]:bounds[r + 1]] for r in texts[labels[texts] == y]] for y in (0, 1)]
+        together = [np.bincount(np.concatenate([at[:0], *n]), minlength=len(names)) for n in near]
+        partners = np.flatnonzero(np.maximum(*together) > 1)
+        partners = partners[apart(*(n[partners] for n in together)) >= least_z]
+        if len(partners := partners[partners != t]):
+            found[partners] = found[t] = True
     return names[found]
 
 
