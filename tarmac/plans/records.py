@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import cut_to_width
 from tarmac.operators import records as R
 from tarmac.operators.upsert import latest_per_key
 from tarmac.plans.feed import TopicFeed
+from tarmac.sources.topic import MESSAGE_ID, MESSAGE_ORDER, one_per_message
 
 _POSITION = ["partition", "offset", "batch_id"]
 
@@ -30,8 +32,8 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message rejected by the rules or a width, with all its (field, rule) failures."""
     feed = TopicFeed(spark, tables_dir)
-    return (R.reject_rows(feed.checked, feed.spec)
-            .select("partition", "offset", F.col("value_text").alias("payload"), "errors"))
+    rejects = R.reject_rows(feed.arrivals, feed.spec).select(*MESSAGE_ID, F.col("value_text").alias("payload"), "errors")
+    return one_per_message(rejects).drop("topic")   # copies of a message fail alike
 
 
 def reject_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +57,9 @@ def width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
                             F.struct(F.lit(r.column_name).alias("field"),
                                      F.lit(r.max_width).alias("width"),
                                      F.length(c).alias("length"))))
-    return (feed.typed.where(R.rules_ok(spec))
-            .select("partition", "offset", F.explode(F.array_compact(F.array(*items))).alias("v"))
+    wide = (feed.arrivals.where("rules_ok and not widths_ok")
+            .select(*MESSAGE_ID, F.array_compact(F.array(*items)).alias("found")))
+    return (one_per_message(wide).select("partition", "offset", F.explode("found").alias("v"))
             .select("partition", "offset", "v.field", "v.width", "v.length"))
 
 
@@ -70,7 +73,8 @@ def cast_failures_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
                F.struct(F.lit(r.column_name).alias("field"),
                         F.col(R.wire_col(r.column_name)).alias("text")))
         for r in numeric]))
-    per_text = (feed.typed.select(F.explode(failures).alias("f"))
+    failed = feed.arrivals.select(*MESSAGE_ID, failures.alias("found")).where(F.size("found") > 0)
+    per_text = (one_per_message(failed).select(F.explode("found").alias("f"))
                 .groupBy(F.col("f.field").alias("field"), F.col("f.text").alias("text"))
                 .agg(F.count(F.lit(1)).alias("n")))
     per_field = per_text.groupBy("field").agg(F.sum("n").alias("failed"),
@@ -86,7 +90,8 @@ def latest_per_batch_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert writes, with its partition and offset."""
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    last = latest_per_key(feed.valid, ["batch_id", key], ["partition", "offset"], [])
+    valid = feed.arrivals.where("rules_ok and widths_ok")
+    last = latest_per_key(valid, ["batch_id", key], ["partition", "offset"], [])
     return last.select("batch_id", key, "partition", "offset")
 
 
@@ -98,9 +103,9 @@ def coordinate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
         x = F.col(c)
         return F.isnan(x) | (x < -bound) | (x > bound)   # infinities are out of range too
 
-    return (feed.typed.where(R.rules_ok(feed.spec))
-            .where(off("latitude", 90.0) | off("longitude", 180.0))
-            .select("partition", "offset", feed.spec.key, "latitude", "longitude"))
+    outside = (feed.arrivals.where("rules_ok").where(off("latitude", 90.0) | off("longitude", 180.0))
+               .select(*MESSAGE_ID, feed.spec.key, "latitude", "longitude"))
+    return one_per_message(outside).drop("topic")
 
 
 def _identified(feed: TopicFeed) -> DataFrame:
@@ -141,7 +146,7 @@ def key_partition_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     order between their versions depends on the batch they arrive in."""
     feed = TopicFeed(spark, tables_dir)
     key = feed.spec.key
-    pairs = feed.valid.select(key, "partition").distinct()
+    pairs = feed.arrivals.where("rules_ok and widths_ok").select(key, "partition").distinct()
     return (pairs.groupBy(key).agg(F.count(F.lit(1)).alias("partitions"))
             .where(F.col("partitions") >= 2))
 
@@ -159,3 +164,21 @@ def key_value_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (feed.typed.where("parsed")
             .where(F.col("key").isNull() | (key_text != expected))
             .select("partition", "offset", key_text.alias("key_text"), id_text.alias("id_text")))
+
+
+def stale_lookup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports whose table row comes from an older record than the newest in the topic, as the order
+    of arrival decides which one the ingest keeps. Per airport: the producer times of the written and
+    of the newest record and the columns in which they differ."""
+    feed = TopicFeed(spark, tables_dir)
+    key, columns = feed.spec.key, [r.column_name for r in feed.spec.typed]
+    values = [cut_to_width(F.col(r.column_name), r.max_width).alias(r.column_name) if r.data_type == "string" else F.col(r.column_name)
+              for r in feed.spec.typed]
+    records = feed.arrivals.where("rules_ok and widths_ok").select(*MESSAGE_ORDER, "timestamp", *values)
+    record = F.struct("timestamp", *[c for c in columns if c != key])
+    ends = records.groupBy(key).agg(F.max(F.struct(*MESSAGE_ORDER, record.alias("record"))).alias("written"),
+                                    F.max(F.struct("timestamp", *MESSAGE_ORDER, record.alias("record"))).alias("newest"))
+    written, newest = F.col("written.record"), F.col("newest.record")
+    differing = F.array_compact(F.array(*[F.when(written[c] != newest[c], F.lit(c)) for c in columns if c != key]))
+    return (ends.select(key, written["timestamp"].alias("written_at"), newest["timestamp"].alias("newest_at"), differing.alias("differing"))
+            .where("newest_at > written_at and size(differing) > 0"))

@@ -45,7 +45,7 @@ class FolderIngest(IngestJob):
         pieces = [large_file_pieces(self.spark, path) for path in large]
         return LandedFiles(contents, more=reduce(DataFrame.unionByName, pieces) if pieces else None)
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
         arrived = batch.select("path", "modificationTime")
         landed = self.landed(batch)
         records = landed.records().join(arrived, "path")

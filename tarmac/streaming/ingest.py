@@ -24,6 +24,10 @@ several logged batches in their order with the same result.
 from __future__ import annotations
 
 import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +50,8 @@ QUARANTINE = ("topic string, partition int, offset bigint, payload string, "
               "errors array<struct<field: string, rule: string>>, batch_id bigint, epoch bigint")
 AUDIT = "topic string, partition int, offset bigint, batch_id bigint, parsed boolean, written bigint, epoch bigint"
 
+TIMINGS = "batch_id bigint, attempt int, metric string, outcome string, seconds double, recorded_at timestamp"
+
 
 class IngestJob:
     """Upsert a message stream into a lookup table that is kept under ``root``.
@@ -74,7 +80,9 @@ class IngestJob:
         self.gauge_store = VersionedTable(spark, f"{self.root}/gauge", keep=keep_versions)
         self.quarantine_path = f"{self.root}/quarantine"
         self.audit_path = f"{self.root}/audit"
+        self.timings_path = f"{self.root}/timings"
         self.checkpoint = f"{self.root}/checkpoint"
+        self._seconds: dict[str, tuple[str, float]] = {}
 
     # -- one micro-batch ---------------------------------------------------------------
     def checked(self, batch: DataFrame, epoch_id: int) -> DataFrame:
@@ -89,41 +97,78 @@ class IngestJob:
             "batch_id", F.coalesce("batch_id", F.lit(next_id + epoch_id).cast("bigint")))
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """One attempt at a micro-batch, timed whether or not it succeeds. Errors go on to the stream,
+        which tries again."""
+        self._seconds, began, outcome = {}, time.monotonic(), "error"
+        try:
+            self.process(batch, epoch_id)
+            outcome = "ok"
+        finally:
+            self._seconds["batch_seconds"] = outcome, time.monotonic() - began
+            self.write_timings(epoch_id)
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
         checked = self.checked(batch, epoch_id).persist()
         try:
+            self.write_audit(checked, epoch_id)
             self.write_table(checked, epoch_id)
             self.write_quarantine(checked, epoch_id)
-            self.write_audit(checked, epoch_id)
             self.refresh_gauge(epoch_id)
         finally:
             checked.unpersist()
 
+    @contextmanager
+    def timed(self, metric: str) -> Iterator[None]:
+        began, outcome = time.monotonic(), "error"
+        try:
+            yield
+            outcome = "ok"
+        finally:
+            self._seconds[metric] = outcome, time.monotonic() - began
+
+    def write_timings(self, epoch_id: int) -> None:
+        """The readings of an attempt in a folder of its own."""
+        attempts = VersionedTable(self.spark, f"{self.timings_path}/epoch={epoch_id}")
+        attempt, now = (attempts.latest() or 0) + 1, datetime.now(timezone.utc)
+        rows = [(epoch_id, attempt, metric, outcome, seconds, now) for metric, (outcome, seconds) in self._seconds.items()]
+        try:
+            attempts.write(attempt, self.spark.createDataFrame(rows, TIMINGS).coalesce(1))
+        except Exception:   # a reading is worth less than the batch
+            log.exception("readings of batch %s were not stored", epoch_id)
+
     def write_table(self, checked: DataFrame, epoch_id: int) -> None:
         changes = batch_changes(checked, self.spec, self.policy, self.order)
         if self.policy == REJECT_BATCH:
             if not self.change_store.complete(epoch_id) and not changes.isEmpty():
-                self.change_store.write(epoch_id, changes)
+                with self.timed("upsert_seconds"):
+                    self.change_store.write(epoch_id, changes)
             if self.sql_table is not None and self.change_store.complete(epoch_id):
                 changes = merged_changes(self.change_store.read(epoch_id), self.spec, self.policy, self.order)
                 self.sql_table.merge(to_table_rows(changes, self.spec), epoch_id)
             return
         changes = to_table_rows(changes, self.spec, *self.order).persist()
         try:
-            if changes.isEmpty():
+            size = changes.count()   # computes them before the write is timed
+            if not size:
                 return
             if self.table_store.complete(epoch_id):
                 log.info("batch %s: table already complete, write skipped", epoch_id)
-            elif self.table_store.latest(before=epoch_id) is None:
-                start = self.initial_table.select("*", *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in self.order])
-                self.table_store.start(epoch_id, self.later_rows(start, changes), start.count() + changes.count())
             else:
-                self.table_store.update(epoch_id, changes, self.later_rows)
+                with self.timed("upsert_seconds"):
+                    self.upsert(changes, size, epoch_id)
             if self.sql_table is not None:   # idempotent: same rows, same result
                 written = self.table_store.read(epoch_id).join(changes.select(self.spec.key), self.spec.key, "left_semi")
                 self.sql_table.merge(written.select(*self.spec.table_columns), epoch_id)
         finally:
             changes.unpersist()
 
+    def upsert(self, changes: DataFrame, size: int, epoch_id: int) -> None:
+        if self.table_store.latest(before=epoch_id) is not None:
+            self.table_store.update(epoch_id, changes, self.later_rows)
+            return
+        start = self.initial_table.select("*", *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in self.order])
+        self.table_store.start(epoch_id, self.later_rows(start, changes), start.count() + size)
+
     def later_rows(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Of the rows of a key the one from the later record. Starting rows come before all records."""
         values = [c for c in self.spec.table_columns if c != self.spec.key]
@@ -213,6 +258,22 @@ class IngestJob:
         return count_stages(landed.groupBy(*MESSAGE_ID).agg(
             *[F.min(c).alias(c) for c in ("batch_id", "parsed", "written")], F.count(F.lit(1)).alias("copies")))
 
+    def timings(self) -> DataFrame:
+        """The time of every attempt at a micro-batch and of its table write."""
+        return self.spark.read.schema(TIMINGS).option("recursiveFileLookup", "true").parquet(self.timings_path)
+
+    def timed_records(self) -> DataFrame:
+        """Per metric and outcome: readings, their seconds, and the distinct messages behind them, of
+        which only writable records count for the table write."""
+        readings = self.timings()
+        sums = readings.groupBy("metric", "outcome").agg(F.count("*").alias("readings"), F.sum("seconds").alias("seconds"))
+        read = self.spark.read.schema(AUDIT).parquet(self.audit_path).select(*MESSAGE_ID, "written", "epoch")
+        behind = (readings.select("metric", "outcome", F.col("batch_id").alias("epoch")).distinct().join(read, "epoch")
+                  .where("metric = 'batch_seconds' or written is not null").select("metric", "outcome", *MESSAGE_ID).distinct())
+        records = behind.groupBy("metric", "outcome").agg(F.count("*").alias("records"))
+        return (sums.join(records, ["metric", "outcome"], "left")
+                .select("metric", "outcome", F.coalesce("records", F.lit(0)).alias("records"), "readings", "seconds"))
+
     def gauge(self) -> DataFrame:
         g = self.gauge_store.read()
         return g if g is not None else reports.gauge_counts(self.table().select("country"))

@@ -141,6 +141,14 @@ def stream_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "airports_written")
 
 
+def record_ingest_timings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the ingest's micro-batches and their table writes took, failed attempts included,
+    with the number of messages and writable records behind them."""
+    job = ingest_job(spark, tables_dir)
+    job.run(topic_messages_stream(spark, tables_dir))
+    return job.timed_records()
+
+
 def sync_lookup_to_sql(spark: SparkSession, tables_dir: str, url: str, table: str = "airports_lookup",
                        properties: dict[str, str] | None = None) -> DataFrame:
     """Run the ingest stream with a SQL database table as a second sink: the table starts
