@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by a sparse suffix array.
+"""Passages that repeat across documents, found by sparse suffixes.
 
 Of all suffixes of a corpus only those are kept that begin at a minimiser: the ``seed`` words
 with the smallest hash among all seeds of a window of ``least`` words. The choice depends on
