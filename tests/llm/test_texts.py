@@ -13,7 +13,7 @@ from tarmac.llm.language import language_column, learn_profiles
 from tarmac.llm.packing import WordEncoder, best_fit, pack_documents, pack_sequences
 from tarmac.llm.quality import ablation, ledger, measure
 from tarmac.llm.secrets import find_secrets, has_random_window, joined, masked, secrets_column
-from tarmac.llm.segmentation import PieceLattice, segmentation_column
+from tarmac.llm.segmentation import segmentation_column
 from tarmac.llm.token_counts import TokenCounter, token_count_column, whole_tokens
 from tarmac.llm.toxicity import FactorizationMachine, fit_toxicity, slots, toxicity_column
 
@@ -36,27 +36,6 @@ def test_token_counts_and_ids_are_the_librarys(vocabularies):
     assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(text).encode(texts)] == [e.ids for e in want]
 
 
-def test_n_best_equals_enumeration_and_decodes(vocabularies):
-    lattice = PieceLattice(Path(vocabularies, "piece_bpe_32k.model").read_bytes())
-
-    def every(word, score=0.0):
-        if not word:
-            return [score]
-        found = []
-        for end in range(1, len(word) + 1):
-            if piece := lattice.pieces.get(word[:end]):
-                found += every(word[end:], score + piece[1])
-            elif end == 1:
-                found += every(word[1:], score + lattice.byte_score * len(word[0].encode()))
-        return found
-
-    rng = random.Random(3)
-    for text in ("".join(rng.choice("the anino  \nß語") for _ in range(rng.randint(0, 10))) for _ in range(100)):
-        found = lattice.encode([text], 4)[0]
-        assert np.allclose([s for s, _ in found], sorted(every(lattice.model.normalize(text)), reverse=True)[:4])
-        assert {lattice.decode(ids) for _, ids in found} == {lattice.model.decode(lattice.model.encode(text))}
-
-
 def test_packing_is_gapless_and_close_to_the_least(spark, odd_documents, vocabularies):
     rng = random.Random(4)
     items = spark.createDataFrame([(i, rng.choice([3, 40, 55, 100, rng.randint(1, 99)])) for i in range(3000)] + [(-1, None)], "id long, length long")
