@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import records as R
-from tarmac.operators.ordering import numbered
 from tarmac.plans.feed import TopicFeed
-from tarmac.plans.files import PARTITIONS
+from tarmac.plans.files import continue_topic
 from tarmac.plans.ingest import lookup_keys_without_messages
 from tarmac.session import materialize, run_folder
 from tarmac.sources.tables import read_table
@@ -24,16 +23,6 @@ def row_messages(rows: DataFrame, spec: RecordSpec) -> DataFrame:
     return rows.select(F.encode(F.col(spec.key).cast("string"), "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 
-def continue_topic(messages: DataFrame, landed: DataFrame, topic: str, partitions: int = PARTITIONS) -> DataFrame:
-    """Keyed messages with all columns of the topic. In each partition their offsets go on without
-    gaps from the last landed one, in the order of their keys."""
-    last = landed.where(F.col("topic") == topic).groupBy(F.col("partition").alias("_to")).agg(F.max("offset").alias("_last"))
-    dealt = numbered(messages.withColumn("partition", (F.crc32("key") % partitions).cast("int")), ["key", "value"], ["partition"], "_no")
-    return (dealt.join(last, F.col("partition") == F.col("_to"), "left")
-            .select("key", "value", F.lit(topic).alias("topic"), "partition", (F.coalesce("_last", F.lit(-1)) + F.col("_no")).alias("offset"),
-                    F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")))
-
-
 def backfill_topic_from_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                topic: str = "airport_records") -> DataFrame:
     """Publish a message for each airport of the lookup table that a rebuild from the topic would
@@ -50,5 +39,5 @@ def backfill_topic_from_lookup(spark: SparkSession, tables_dir: str, out_dir: st
     target = out_dir or run_folder(spark, "backfill")
     R.reject_rows(checked, spec).select("key", F.col("value_text").alias("payload"), "errors").write.parquet(f"{target}/unpublished")
     messages = checked.where("rules_ok and widths_ok").select("key", "value")
-    continue_topic(messages, feed.landed, topic).write.parquet(f"{target}/messages")
+    continue_topic(messages, feed.landed, topic, ["key", "value"]).write.parquet(f"{target}/messages")
     return R.decode(spark.read.parquet(f"{target}/messages"), spec).select("key", *spec.typed_columns)

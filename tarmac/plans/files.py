@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casts import typed_value
 from tarmac.operators import records as R
+from tarmac.operators.ordering import numbered
 from tarmac.operators.upsert import to_table_rows, upsert
 from tarmac.plans.ingest import batch_changes
 from tarmac.session import materialize, run_folder
@@ -70,11 +71,26 @@ def file_messages(records: DataFrame, spec: RecordSpec) -> DataFrame:
                           F.encode(value, "UTF-8").alias("value"))
 
 
+def continue_topic(messages: DataFrame, landed: DataFrame | None, topic: str, order: list[str]) -> DataFrame:
+    """Keyed messages with all columns of the topic. The key decides the partition, where offsets
+    go on without gaps from the last landed one, or from 0, in the given order."""
+    dealt = numbered(messages.withColumn("partition", (F.crc32("key") % PARTITIONS).cast("int")), order, ["partition"], "_no")
+    if landed is None:
+        dealt = dealt.withColumn("_last", F.lit(-1))
+    else:
+        last = landed.where(F.col("topic") == topic).groupBy(F.col("partition").alias("_to")).agg(F.max("offset").alias("_last"))
+        dealt = dealt.join(last, F.col("partition") == F.col("_to"), "left")
+    return dealt.select(*messages.columns, F.lit(topic).alias("topic"), "partition", (F.coalesce("_last", F.lit(-1)) + F.col("_no")).alias("offset"),
+                        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
 def publish_landing_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          topic: str = "airport_records", cap: int | None = RECORD_CAP) -> DataFrame:
+                          topic: str = "airport_records", cap: int | None = RECORD_CAP,
+                          landed: DataFrame | None = None) -> DataFrame:
     """Publish the first ``cap`` landed records in file order as keyed JSON messages.
 
-    The cap is taken in file order before any validation. Messages are written to a folder
+    The cap is taken in file order before any validation. Offsets rise in file order without gaps,
+    from 0 or after those of ``landed``, the topic so far. Messages are written to a folder
     with the topic's columns (:func:`write_to_kafka` sends the same rows to a broker), and
     the counts of records read, capped and sent to ``<out>/counts``; nothing is written
     when no record is read. Returns the published rows read back."""
@@ -90,10 +106,7 @@ def publish_landing_files(spark: SparkSession, tables_dir: str, out_dir: str | N
     recs = recs.orderBy(F.asc("path"), F.asc_nulls_first("member"), F.asc("row_no"))
     if cap is not None:
         recs = recs.limit(cap)
-    # The key decides the partition; offsets rise in file order, with gaps.
-    msgs = file_messages(recs, spec).select(
-        "*", F.lit(topic).alias("topic"), (F.crc32("key") % PARTITIONS).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    msgs = continue_topic(file_messages(recs, spec), landed, topic, FILE_ORDER)
     msgs.write.mode("errorifexists").parquet(f"{target}/messages")
     published = spark.read.parquet(f"{target}/messages")
     sent = published.count()

@@ -101,3 +101,14 @@ def test_publish_counts_and_topic_columns(spark, data_root, tmp_path):
     assert {"key", "value", "topic", "partition", "offset", "timestamp", "timestampType"} <= set(sent.columns)
     assert sent.select("topic", "partition", "offset").distinct().count() == 100
     assert sent.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").isEmpty()
+
+
+def test_a_second_publish_continues_the_offsets(spark, sf001, tmp_path):
+    files.publish_landing_files(spark, sf001, str(tmp_path / "first"), cap=300)
+    first = spark.read.parquet(str(tmp_path / "first" / "messages"))
+    files.publish_landing_files(spark, sf001, str(tmp_path / "second"), cap=200, landed=first)
+    both = first.unionByName(spark.read.parquet(str(tmp_path / "second" / "messages"))).collect()
+    assert len(both) == 500
+    for partition in {r.partition for r in both}:
+        offsets = [r.offset for r in both if r.partition == partition]
+        assert sorted(offsets) == list(range(len(offsets)))
