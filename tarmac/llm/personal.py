@@ -15,16 +15,19 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.boosting import BoostedTrees
-from tarmac.llm.texts import text_column
-from tarmac.session import saved
+from tarmac.llm.texts import BATCH_BYTES, text_column
+from tarmac.session import saved, settings
 from tarmac.sources.tables import read_table
 
 KINDS = EMAIL, IP, CARD, PHONE = "email", "ip", "card", "phone"
@@ -46,6 +49,9 @@ PART = re.compile(r"[^ ]+")
 FOR = re.compile(r"mail|contact|reach|write|phone|tel|call|fax|mobile|card|visa|pay|host|server|client|addr", re.I)
 AGAINST = re.compile(r"version|licen[cs]e|section|page|isbn|issn|order|total|serial|sum|price|year|date|since|until|[$€£%#=]", re.I)
 
+#: Into so many steps scores are cut to choose a threshold.
+SCORE_STEPS = 10_000
+
 
 class Span(NamedTuple):
     start: int
@@ -147,18 +153,18 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(span.start < o.end and o.start < span.end for o in others)
 
 
-def examples(text: str) -> list[tuple[str, int, list[float]]]:
+def examples(text: str) -> Iterator[tuple[str, int, list[float]]]:
     """Kind, label and features of what can be learned from a text."""
     strict = strict_spans(text)
-    found = [(s.kind, 0, features(text, s)) for s in proposed_spans(text) if not _overlaps(s, strict)]
+    taken = _Taken(strict)
+    yield from ((s.kind, 0, features(text, s)) for s in proposed_spans(text) if taken.free(s))
     for s in strict:
         value = text[s.start:s.end]
         for kind, new in rewritten(s.kind, value, random.Random(crc32(value.encode()))):
             before = text[max(0, s.start - 60):s.start]
             changed, at = before + new + text[s.end:s.end + 60], len(before)
             right = Span(at, kind or "", at + len(new))
-            found += [(p.kind, int(p == right), features(changed, p)) for p in proposed_spans(changed) if _overlaps(p, [right])]
-    return found
+            yield from ((p.kind, int(p == right), features(changed, p)) for p in proposed_spans(changed) if _overlaps(p, [right]))
 
 
 class PersonalData:
@@ -199,33 +205,44 @@ class _Taken:
         return not any(_overlaps(span, self.blocks.get(b, [])) for b in range(span.start >> 6, (span.end >> 6) + 1))
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest score from which on at least ``precision`` of the examples are positive."""
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
-    last = np.append(scores[order][1:] < scores[order][:-1], True)  # equal scores count together
-    enough = np.flatnonzero((right >= precision) & last & (np.cumsum(labels[order]) >= 20))
-    return float(scores[order][enough[-1]]) if len(enough) else np.inf
-
-
-def learn_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column_name: str = "text", most: int = 10_000, precision: float = 0.99) -> PersonalData:
-    """Learn from at most ``most`` documents, chosen by a hash of the id, with two thirds for the trees
-    and one for the thresholds. Features are computed where the texts are. With fewer than 20 positive
-    examples of a kind nothing is added to its strict spans."""
-    chosen = saved(docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(most), "personal")
-    make = text_column(lambda: lambda texts: [([{"kind": k, "label": y, "features": x} for k, y, x in examples(t)],) for t in texts],
-                       "found array<struct<kind string, label int, features array<double>>>")
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column_name).alias("text")).join(chosen, "id")
-    rows = rows.select((F.pmod(F.xxhash64("id"), F.lit(3)) == 0).alias("apart"), F.explode(make(F.col("text")).found).alias("x"))
-    # A text full of numbers has many proposals; a bounded number of examples is kept of all.
-    rows = rows.select("apart", "x.*").orderBy(F.desc("label"), F.xxhash64("features")).limit(4 * most)
-    rows = sorted(rows.collect(), key=lambda r: (r.kind, r.label, r.features))
-    if not rows:
-        return PersonalData(BoostedTrees(), {})
-    x, y, apart = np.array([r.features for r in rows]), np.array([r.label for r in rows]), np.array([r.apart for r in rows])
-    trees = BoostedTrees().fit(x[~apart], y[~apart])
-    scores, kinds = trees.score(x), np.array([r.kind for r in rows])
-    return PersonalData(trees, {k: _threshold(scores[here], y[here], precision) for k in KINDS if (here := apart & (kinds == k)).any()})
+def _threshold(steps: list[tuple[int, int, int]], precision: float) -> float:
+    """The lowest score from which on at least ``precision`` of the examples are positive. Each step of
+    the scores comes with its numbers of examples and of positive ones."""
+    lowest, n, right = np.inf, 0, 0
+    for step, count, positive in sorted(steps, reverse=True):
+        n, right = n + count, right + positive
+        if right >= max(20, precision * n):
+            lowest = step / SCORE_STEPS
+    return lowest
+
+
+def document_examples(docs: DataFrame, id_column: str = "doc_id", text_column_name: str = "text") -> DataFrame:
+    """The examples of all documents with ``kind``, ``label`` and ``features``. Those of a third of the
+    documents, chosen by a hash of the id, are set ``apart``."""
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = ((apart, *x) for batch in batches for apart, text in zip(batch["apart"], batch["text"]) for x in examples(text))
+        while part := list(islice(rows, 5000)):   # a text full of numbers has many
+            yield pd.DataFrame(part, columns=["apart", "kind", "label", "features"])
+
+    texts = docs.select((F.pmod(F.xxhash64(id_column), F.lit(3)) == 0).alias("apart"), F.col(text_column_name).alias("text"))
+    return texts.where("text is not null").mapInPandas(found, "apart boolean, kind string, label int, features array<double>")
+
+
+def learn_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column_name: str = "text", precision: float = 0.99) -> PersonalData:
+    """Learn from all documents, with two thirds for the trees and one for the thresholds. The driver
+    gets a bounded number of different examples or only the trees, and counts per step of the scores. With fewer than 20 positive examples of a kind
+    nothing is added to its strict spans."""
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}):
+        rows = saved(document_examples(docs, id_column, text_column_name), "personal")
+    trees = BoostedTrees().fit_rows(rows.where("not apart"))
+
+    @F.pandas_udf("double")
+    def score(features: pd.Series) -> pd.Series:
+        return pd.Series(trees.score(np.stack(features)) if len(features) else [], dtype=float)
+
+    steps = (rows.where("apart").select("kind", "label", F.floor(score("features") * SCORE_STEPS).alias("step"))
+             .groupBy("kind", "step").agg(F.count("*").alias("n"), F.sum("label").alias("positive")).collect())
+    return PersonalData(trees, {k: _threshold([(r.step, r.n, r.positive) for r in steps if r.kind == k], precision) for k in {r.kind for r in steps}})
 
 
 def joined(spans: list[Span]) -> str:

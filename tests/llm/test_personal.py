@@ -6,9 +6,10 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.llm.boosting import BoostedTrees
-from tarmac.llm.personal import KINDS, PersonalData, document_personal_data, learn_personal_data, personal_column, redact, strict_spans
+from tarmac.llm.personal import KINDS, PersonalData, document_personal_data, examples, learn_personal_data, personal_column, redact, strict_spans
 
 
 def plain_spans(text):
@@ -59,6 +60,35 @@ def test_nothing_to_learn_from(spark):
     assert model.find(["Call (618) 555-0182", ""]) == [([], []), ([], [])]
 
 
+def test_every_document_is_learned_from(spark):
+    """Only the 400 of 12,000 documents whose ids come last by hash hold phone numbers."""
+    number = F.format_string("Call +1 (%03d) 555-%04d now or order %d", F.col("id") % 800 + 200, F.col("id") % 9000 + 1000, F.col("id") * 7919 + 10**8)
+    ids = spark.range(12_000)
+    last = ids.orderBy(F.xxhash64("id").desc()).limit(400).withColumn("text", number)
+    docs = ids.join(last, "id", "left").select(F.col("id").alias("doc_id"), F.coalesce("text", F.lit("nothing here")).alias("text"))
+    model = learn_personal_data(docs)
+    assert [(s.kind, s.start) for _, added in model.find(["Call (618) 555-0182 now"]) for s in added] == [("phone", 5)]
+
+
+def test_trees_fitted_to_rows_score_like_sparks_own(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    rows = spark.range(600).select((F.col("id") % 7 > 3).cast("int").alias("label"), F.array(F.col("id") % 7.0, F.col("id") % 5.0, F.rand(3)).alias("features"))
+    rows = rows.withColumn("label", F.when(F.col("features")[2] > 0.8, 1 - F.col("label")).otherwise(F.col("label"))).localCheckpoint()
+    vectors = rows.select("features", F.col("label").cast("double").alias("label"), array_to_vector("features").alias("v"))
+    own = GBTClassifier(featuresCol="v", maxIter=5, maxDepth=3, stepSize=0.2, seed=0).fit(vectors).transform(vectors)
+    want = own.select("features", vector_to_array("probability")[1].alias("p")).collect()
+    got = BoostedTrees(trees=5).fit_rows(rows, in_memory=0).score(np.array([r.features for r in want]))
+    assert np.allclose(got, [r.p for r in want]) and len(set(got.round(6))) > 3
+
+
+def test_time_of_learning_grows_with_the_length_of_the_text():
+    for part in ("(555) 123-4567 ", "jo@example.org, ", "10.0.3.44 2026-03-17 "):
+        began = time.thread_time()
+        assert sum(1 for _ in examples(part * (200_000 // len(part)))) > 1000
+        assert time.thread_time() - began < 20, part
+
+
 def test_time_grows_with_the_length_of_the_text(model):
     for part in ("7", "a at b ", "1.2.", "(555) 123-4567 ", "jo@example.org, ", "+1 ", "x@"):
         began = time.thread_time()
