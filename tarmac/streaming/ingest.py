@@ -108,7 +108,7 @@ class IngestJob:
             self.write_timings(epoch_id)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        checked = self.checked(batch, epoch_id).persist()
+        checked = self.slim(self.checked(batch, epoch_id)).persist()
         try:
             self.write_audit(checked, epoch_id)
             self.write_table(checked, epoch_id)
@@ -117,6 +117,14 @@ class IngestJob:
         finally:
             checked.unpersist()
 
+    def slim(self, checked: DataFrame) -> DataFrame:
+        """Checked records with what the outputs need, so that little is held and read again: no wire
+        texts, and payloads only where the record may go to the quarantine."""
+        rows = checked.drop(*[R.wire_col(c) for c in self.spec.typed_columns])
+        if self.policy == REJECT_BATCH:   # any record may be discarded with its batch
+            return rows
+        return rows.withColumn("value_text", F.when(~(F.col("rules_ok") & F.col("widths_ok")), F.col("value_text")))
+
     @contextmanager
     def timed(self, metric: str) -> Iterator[None]:
         began, outcome = time.monotonic(), "error"

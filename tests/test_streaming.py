@@ -55,6 +55,17 @@ def test_replayed_batch_skips_table_write_and_replaces_outputs(spark, folder, tm
     assert stored.count() == R.reject_rows(feed.arrivals, feed.spec).count()
 
 
+@pytest.mark.parametrize("policy", ["reject_row", "reject_batch"])
+def test_batch_is_held_without_what_no_output_needs(spark, folder, policy, monkeypatch):
+    job, held = jobs.ingest_job(spark, folder, policy=policy), []
+    monkeypatch.setattr(job, "write_audit", lambda checked, epoch: held.append((checked.columns, checked.where(
+        "rules_ok and widths_ok and value_text is not null").count(), checked.where("not (rules_ok and widths_ok) and value_text is not null").count())))
+    job.process(spark.read.parquet(f"{folder}/topic_messages.parquet"), 0)
+    (columns, written, rejected), = held
+    assert not [c for c in columns if c.startswith(R.WIRE_PREFIX)]
+    assert rejected > 0 and (written > 0) == (policy == "reject_batch")   # a discarded batch takes its good records along
+
+
 def test_topic_stream_jobs(spark, folder):
     same(jobs.read_topic_messages(spark, folder), topic.read_topic_messages_batch(spark, folder))
     same(jobs.hourly_message_volume(spark, folder), topic.hourly_message_volume_batch(spark, folder))
