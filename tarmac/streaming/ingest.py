@@ -1,7 +1,7 @@
 """The ingest stream: messages -> typed, validated records -> upserted lookup table.
 
-Each micro-batch is processed once as a DataFrame, persisted so that all its outputs see
-the same rows. What it writes grows with the batch, not with the table:
+Each micro-batch is decoded once and held in files while it is processed, so that all its outputs
+see the same rows. What it writes grows with the batch, not with the table:
 
 * the table: its rows lie in buckets by key, each with the place in message order of the record it
   was written from. A batch rewrites only the buckets of its keys, and a record changes a
@@ -41,7 +41,7 @@ from tarmac.plans.timings import count_stages, written_key
 from tarmac.sources.topic import MESSAGE_ID, MESSAGE_ORDER, attach_batches, one_per_message
 from tarmac.spec import RecordSpec
 from tarmac.streaming.buckets import BucketedTable
-from tarmac.streaming.store import VersionedTable
+from tarmac.streaming.store import VersionedTable, held
 
 log = logging.getLogger(__name__)
 
@@ -86,9 +86,10 @@ class IngestJob:
 
     # -- one micro-batch ---------------------------------------------------------------
     def checked(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """The batch's landed rows as checked records. Copies of a message stay: removing them
-        here would shuffle every payload, and those in other micro-batches would remain."""
-        records = R.check(R.decode(batch, self.spec), self.spec).drop("key", "value")
+        """The batch's landed rows as checked records, slimmed before their batches are looked up, which may
+        shuffle them. Copies of a message stay: removing them here would shuffle every payload, and those in
+        other micro-batches would remain."""
+        records = self.slim(R.check(R.decode(batch, self.spec), self.spec).drop("key", "value"))
         if self.batch_log is None:
             return records.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
         # Messages that the log does not cover yet follow all logged batches.
@@ -108,14 +109,11 @@ class IngestJob:
             self.write_timings(epoch_id)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        checked = self.slim(self.checked(batch, epoch_id)).persist()
-        try:
+        with held(self.checked(batch, epoch_id), f"{self.root}/held") as checked:
             self.write_audit(checked, epoch_id)
             self.write_table(checked, epoch_id)
             self.write_quarantine(checked, epoch_id)
             self.refresh_gauge(epoch_id)
-        finally:
-            checked.unpersist()
 
     def slim(self, checked: DataFrame) -> DataFrame:
         """Checked records with what the outputs need, so that little is held and read again: no wire

@@ -10,6 +10,10 @@ better served by a SQL database merge (:mod:`tarmac.sources.jdbc`).
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +27,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+@contextmanager
+def held(df: DataFrame, root: str) -> Iterator[DataFrame]:
+    """A DataFrame computed once for several consumers, in files that last as long as the ``with`` block.
+
+    A cached partition is as large as the part of the input it came from, and a task reads it whole.
+    Files are read in pieces of bounded size, and only the columns that a consumer uses."""
+    spark, path = df.sparkSession, f"{root}/{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, p = _fs(spark, path)
+        fs.delete(p, True)
+
+
 class VersionedTable:
     """``keep``: how many of the versions written by this object to keep; older ones that
     it wrote itself are removed after each write (None keeps everything). Versions written

@@ -10,6 +10,7 @@ from tarmac.operators import records as R
 from tarmac.operators import reports
 from tarmac.plans import ingest, records, topic, timings
 from tarmac.plans.feed import TopicFeed
+from tarmac.session import settings
 from tarmac.sources.topic import ENVELOPE
 from tarmac.streaming import jobs
 from tarmac.streaming.buckets import BucketedTable
@@ -66,6 +67,19 @@ def test_batch_is_held_without_what_no_output_needs(spark, folder, policy, monke
     assert rejected > 0 and (written > 0) == (policy == "reject_batch")   # a discarded batch takes its good records along
 
 
+@pytest.mark.parametrize("policy", ["reject_row", "reject_batch"])
+def test_no_task_reads_as_much_of_a_batch_as_lies_in_one_input_partition(spark, folder, tmp_path, policy, monkeypatch):
+    job, parts = jobs.ingest_job(spark, folder, str(tmp_path / "job"), policy), []
+    monkeypatch.setattr(job, "write_audit", lambda checked, epoch: parts.extend(
+        checked.groupBy(F.spark_partition_id()).agg(F.count("offset").alias("n")).collect()))
+    small = {"parquet.block.size": "16384", "spark.sql.files.maxPartitionBytes": "16384", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, small):
+        job.process(spark.read.parquet(f"{folder}/topic_messages.parquet").coalesce(1), 0)
+    total = sum(p.n for p in parts)
+    assert total == spark.read.parquet(f"{folder}/topic_messages.parquet").count() and max(p.n for p in parts) < total / 2
+    assert not list((tmp_path / "job" / "held").iterdir())   # nothing is left of what was held
+
+
 def test_topic_stream_jobs(spark, folder):
     same(jobs.read_topic_messages(spark, folder), topic.read_topic_messages_batch(spark, folder))
     same(jobs.hourly_message_volume(spark, folder), topic.hourly_message_volume_batch(spark, folder))
