@@ -41,7 +41,7 @@ from tarmac.plans.timings import count_stages, written_key
 from tarmac.sources.topic import MESSAGE_ID, MESSAGE_ORDER, attach_batches, one_per_message
 from tarmac.spec import RecordSpec
 from tarmac.streaming.buckets import BucketedTable
-from tarmac.streaming.store import VersionedTable, held
+from tarmac.streaming.store import VersionedTable, held, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,8 @@ class IngestJob:
         shuffle them. Copies of a message stay: removing them here would shuffle every payload, and those in
         other micro-batches would remain."""
         records = self.slim(R.check(R.decode(batch, self.spec), self.spec).drop("key", "value"))
+        if "batch_id" in batch.columns:   # looked up before
+            return records
         if self.batch_log is None:
             return records.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
         # Messages that the log does not cover yet follow all logged batches.
@@ -109,10 +111,11 @@ class IngestJob:
             self.write_timings(epoch_id)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        replay = path_exists(self.spark, f"{self.audit_path}/epoch={epoch_id}")   # the first thing an attempt writes
         with held(self.checked(batch, epoch_id), f"{self.root}/held") as checked:
             self.write_audit(checked, epoch_id)
             self.write_table(checked, epoch_id)
-            self.write_quarantine(checked, epoch_id)
+            self.write_quarantine(checked, epoch_id, replay)
             self.refresh_gauge(epoch_id)
 
     def slim(self, checked: DataFrame) -> DataFrame:
@@ -184,8 +187,9 @@ class IngestJob:
         """Whether a run has written to the table before."""
         return (self.change_store if self.policy == REJECT_BATCH else self.table_store).latest() is not None
 
-    def write_quarantine(self, checked: DataFrame, epoch_id: int) -> None:
-        """Rejects in a folder per logged batch and micro-batch; a replay replaces its own folders.
+    def write_quarantine(self, checked: DataFrame, epoch_id: int, replay: bool = True) -> None:
+        """Rejects in a folder per logged batch and micro-batch; a replay replaces its own folders, one after
+        the other. A first attempt has none to replace, so its tasks put their files in place themselves.
         Under ``reject_batch`` every record of a discarded batch goes there too, its own
         failures followed by the entry (batch_id, discarded)."""
         rejects = R.reject_rows(checked, self.spec)
@@ -200,8 +204,12 @@ class IngestJob:
                                    .otherwise(R.errors(self.spec))))
         rejects = rejects.select(*MESSAGE_ID, F.col("value_text").alias("payload"), "errors", "batch_id",
                                  F.lit(epoch_id).alias("epoch"))
-        (rejects.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "epoch").parquet(self.quarantine_path))
+        writer = rejects.hint("rebalance", "batch_id").write.partitionBy("batch_id", "epoch")
+        if replay:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer.parquet(self.quarantine_path)
 
     def write_audit(self, checked: DataFrame, epoch_id: int) -> None:
         """What became of each landed message, in the micro-batch's folder, replaced on replay."""

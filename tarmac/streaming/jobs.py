@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import utf8_text
-from tarmac.session import run_folder
+from tarmac.session import materialize, run_folder
 from tarmac.sources.tables import read_spec, read_table, table_path
 from tarmac.sources.topic import ENVELOPE, MESSAGE_ID, attach_batches, one_per_message, stream_path, topic_stream
 from tarmac.streaming.ingest import IngestJob
@@ -43,9 +43,11 @@ def ingest_topic_atomic_batches(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def logged_messages(spark: SparkSession, tables_dir: str, batches: str) -> DataFrame:
-    """Landed messages of the logged batches that satisfy a condition, with the topic's columns."""
-    log_ = read_table(spark, tables_dir, "batch_offsets").where(batches)
-    return attach_batches(read_table(spark, tables_dir, "topic_messages"), log_, how="inner").select(*ENVELOPE.names)
+    """Landed messages of the logged batches that satisfy a condition, with the topic's columns and ``batch_id``."""
+    # Stored, so that the few ranges of a single batch are known to be few and no message is shuffled for them.
+    log_ = materialize(read_table(spark, tables_dir, "batch_offsets").where(batches))
+    landed = attach_batches(read_table(spark, tables_dir, "topic_messages"), log_, how="inner")
+    return landed.select(*ENVELOPE.names, "batch_id")
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

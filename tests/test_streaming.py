@@ -56,6 +56,19 @@ def test_replayed_batch_skips_table_write_and_replaces_outputs(spark, folder, tm
     assert stored.count() == R.reject_rows(feed.arrivals, feed.spec).count()
 
 
+def test_only_a_replay_replaces_quarantine_folders(spark, folder, tmp_path, monkeypatch):
+    """Replacing them takes one step after the other per logged batch, which a first attempt does without."""
+    job, replays = jobs.ingest_job(spark, folder, str(tmp_path / "job")), []
+    write = job.write_quarantine
+    monkeypatch.setattr(job, "write_quarantine", lambda checked, epoch, replay: (replays.append(replay), write(checked, epoch, replay)))
+    batch = spark.read.parquet(f"{folder}/topic_messages.parquet")
+    stored = []
+    for epoch in (0, 0, 1):
+        job.process(batch, epoch)
+        stored.append(rows(spark.read.parquet(job.quarantine_path).where(F.col("epoch") == epoch).drop("epoch")))
+    assert replays == [False, True, False] and stored[0] == stored[1] == stored[2] and stored[0]
+
+
 @pytest.mark.parametrize("policy", ["reject_row", "reject_batch"])
 def test_batch_is_held_without_what_no_output_needs(spark, folder, policy, monkeypatch):
     job, held = jobs.ingest_job(spark, folder, policy=policy), []
