@@ -189,7 +189,7 @@ class IngestJob:
 
     def write_quarantine(self, checked: DataFrame, epoch_id: int, replay: bool = True) -> None:
         """Rejects in a folder per logged batch and micro-batch; a replay replaces its own folders, one after
-        the other. A first attempt has none to replace, so its tasks put their files in place themselves.
+        the other. A first attempt has none to replace and only adds its own.
         Under ``reject_batch`` every record of a discarded batch goes there too, its own
         failures followed by the entry (batch_id, discarded)."""
         rejects = R.reject_rows(checked, self.spec)
@@ -204,12 +204,8 @@ class IngestJob:
                                    .otherwise(R.errors(self.spec))))
         rejects = rejects.select(*MESSAGE_ID, F.col("value_text").alias("payload"), "errors", "batch_id",
                                  F.lit(epoch_id).alias("epoch"))
-        writer = rejects.hint("rebalance", "batch_id").write.partitionBy("batch_id", "epoch")
-        if replay:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.parquet(self.quarantine_path)
+        (rejects.hint("rebalance", "batch_id").write.mode("overwrite" if replay else "append")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "epoch").parquet(self.quarantine_path))
 
     def write_audit(self, checked: DataFrame, epoch_id: int) -> None:
         """What became of each landed message, in the micro-batch's folder, replaced on replay."""
